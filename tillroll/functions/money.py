@@ -38,5 +38,5 @@ def sql_parse_money(expr: str, data_type: str = MONEY_TYPE) -> str:
     s = sql_strip(expr)
     return (
         f"(CASE WHEN regexp_full_match({s}, '{MONEY_PATTERN[1:-1]}') "
-        f"THEN TRY_CAST(TRY_CAST({s} AS DECIMAL(38,3)) AS {data_type.upper()}) END)"
+        f"THEN TRY_CAST({s} AS {data_type.upper()}) END)"
     )

@@ -99,7 +99,7 @@ def sql_title_case(expr: str) -> str:
     )
     return (
         f"(CASE WHEN ({expr}) IS NULL THEN NULL ELSE array_to_string(list_transform({pieces}, "
-        "x -> upper(x[1]) || lower(x[2:])), '') END)"
+        "lambda x: upper(x[1]) || lower(x[2:])), '') END)"
     )
 
 
