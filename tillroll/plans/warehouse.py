@@ -56,6 +56,13 @@ FACT_PAYMENTS_COLUMNS = (
     "order_purchase_timestamp", "created_at",
 )
 
+# Natural ids kept beside the keys of the detail facts ("wide" facts), for
+# audits of unresolved lookups and for reports that need the ids themselves.
+ITEM_IDS = ("customer_id", "merchant_id", "product_id")
+PAYMENT_IDS = ("customer_id", "payment_type")
+SOURCE_ITEM_IDS = ("merchant_id", "product_id", "freight_value")
+SOURCE_PAYMENT_IDS = ("payment_type", "payment_installments")
+
 
 def load_time_literal(load_time: dt.datetime | None = None) -> Column:
     """One load timestamp for every fact row of a load."""
@@ -184,7 +191,7 @@ def build_fact_order_items(transactions: DataFrame, dim_customer: DataFrame, dim
         "line_total_value": F.col("price"),
         "created_at": created_at,
     })
-    return sequence_keys(shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:]), "fact_order_item_key")
+    return sequence_keys(shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:], *ITEM_IDS), "fact_order_item_key")
 
 
 def payment_type_keys(payment_types: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
@@ -210,7 +217,7 @@ def build_fact_payments(transactions: DataFrame, dim_customer: DataFrame, dim_pa
         "payment_sequential": F.lit(1).cast("int"),
         "created_at": created_at,
     })
-    return sequence_keys(shaped.select(*FACT_PAYMENTS_COLUMNS[1:]), "fact_payment_key")
+    return sequence_keys(shaped.select(*FACT_PAYMENTS_COLUMNS[1:], *PAYMENT_IDS), "fact_payment_key")
 
 
 def source_item_lines(items: DataFrame) -> DataFrame:
@@ -245,7 +252,7 @@ def build_fact_order_items_source_grain(items: DataFrame, dim_merchant: DataFram
                                         fact_orders: DataFrame, created_at: Column) -> DataFrame:
     """One row per source item line of a kept order."""
     lines = source_item_lines(items).select(
-        "order_id", "merchant_id", "product_id", "shipping_limit_date", "price")
+        "order_id", "merchant_id", "product_id", "shipping_limit_date", "price", "freight_value")
     rows = lines.join(_order_context(fact_orders), "order_id", "inner")
     rows = lookup_key(rows, dim_merchant, "merchant_id", "merchant_key")
     rows = lookup_key(rows, dim_product, "product_id", "product_key")
@@ -254,7 +261,8 @@ def build_fact_order_items_source_grain(items: DataFrame, dim_merchant: DataFram
         "line_total_value": F.col("price"),
         "created_at": created_at,
     }).withColumn("shipping_limit_date_key", date_key("shipping_limit_date"))
-    return sequence_keys(shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:]), "fact_order_item_key")
+    return sequence_keys(shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:], *SOURCE_ITEM_IDS),
+                         "fact_order_item_key")
 
 
 def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: DataFrame,
@@ -262,7 +270,7 @@ def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: Data
     """One row per source payment of a kept order."""
     rows = source_payments(payments).select(
         "order_id", F.coalesce("payment_type", F.lit("unknown")).alias("payment_type"),
-        "payment_value")
+        "payment_installments", "payment_value")
     rows = rows.join(_order_context(fact_orders), "order_id", "inner")
     rows = lookup_key(rows, payment_type_keys(rows, dim_payment_type), "payment_type",
                       "payment_type_key")
@@ -270,7 +278,8 @@ def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: Data
         "payment_sequential": F.lit(1).cast("int"),
         "created_at": created_at,
     })
-    return sequence_keys(shaped.select(*FACT_PAYMENTS_COLUMNS[1:]), "fact_payment_key")
+    return sequence_keys(shaped.select(*FACT_PAYMENTS_COLUMNS[1:], *SOURCE_PAYMENT_IDS),
+                         "fact_payment_key")
 
 
 class StarSchema:
@@ -340,11 +349,19 @@ class StarSchema:
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
+        return self.fact_order_items_wide.select(*FACT_ORDER_ITEMS_COLUMNS)
+
+    @cached_property
+    def fact_order_items_wide(self) -> DataFrame:
         return build_fact_order_items(self.transactions, self.dim_customer, self.dim_merchant,
                                       self.dim_product, self.fact_orders, self.created_at)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
+        return self.fact_payments_wide.select(*FACT_PAYMENTS_COLUMNS)
+
+    @cached_property
+    def fact_payments_wide(self) -> DataFrame:
         return build_fact_payments(self.transactions, self.dim_customer, self.dim_payment_type,
                                    self.fact_orders, self.created_at)
 
@@ -361,12 +378,20 @@ class StarSchema:
 
     @cached_property
     def fact_order_items_source_grain(self) -> DataFrame:
+        return self.fact_order_items_source_grain_wide.select(*FACT_ORDER_ITEMS_COLUMNS)
+
+    @cached_property
+    def fact_order_items_source_grain_wide(self) -> DataFrame:
         return build_fact_order_items_source_grain(self._source("items"), self.dim_merchant,
                                                    self.dim_product, self.fact_orders,
                                                    self.created_at)
 
     @cached_property
     def fact_payments_source_grain(self) -> DataFrame:
+        return self.fact_payments_source_grain_wide.select(*FACT_PAYMENTS_COLUMNS)
+
+    @cached_property
+    def fact_payments_source_grain_wide(self) -> DataFrame:
         return build_fact_payments_source_grain(self._source("payments"), self.dim_payment_type,
                                                 self.fact_orders, self.created_at)
 
