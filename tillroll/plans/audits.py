@@ -288,12 +288,12 @@ def category_translation_gaps_job(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def unresolved_lookups_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return unresolved_lookups(StarSchema.from_raw(spark, raw_dir))
+    return unresolved_lookups(StarSchema.shared(spark, raw_dir))
 
 
 def warehouse_constraint_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse_constraint_check(StarSchema.from_raw(spark, raw_dir).tables())
+    return warehouse_constraint_check(StarSchema.shared(spark, raw_dir).tables())
 
 
 def fanout_audit_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return fanout_audit(StarSchema.from_raw(spark, raw_dir))
+    return fanout_audit(StarSchema.shared(spark, raw_dir))

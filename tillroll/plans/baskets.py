@@ -57,8 +57,8 @@ def co_purchase_components(s: StarSchema) -> DataFrame:
 
 
 def products_bought_together_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return products_bought_together(StarSchema.from_raw(spark, raw_dir))
+    return products_bought_together(StarSchema.shared(spark, raw_dir))
 
 
 def co_purchase_components_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return co_purchase_components(StarSchema.from_raw(spark, raw_dir))
+    return co_purchase_components(StarSchema.shared(spark, raw_dir))

@@ -70,4 +70,4 @@ def zip_centroids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_customer_distance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     centroids = zip_centroids(RawSource(spark, raw_dir)["geolocation"])
-    return seller_customer_distance(StarSchema.from_raw(spark, raw_dir), centroids)
+    return seller_customer_distance(StarSchema.shared(spark, raw_dir), centroids)

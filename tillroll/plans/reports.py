@@ -23,7 +23,7 @@ SECONDS_PER_DAY = 86400.0
 
 
 def _schema(spark: SparkSession, raw_dir: str) -> StarSchema:
-    return StarSchema.from_raw(spark, raw_dir)
+    return StarSchema.shared(spark, raw_dir)
 
 
 def _sum(c: str) -> F.Column:

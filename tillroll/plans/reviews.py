@@ -110,15 +110,15 @@ def _reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def review_score_by_category_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_score_by_category(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
+    return review_score_by_category(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
 
 
 def review_score_vs_delay_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_score_vs_delay(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
+    return review_score_vs_delay(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
 
 
 def merchant_ratings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return merchant_ratings(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
+    return merchant_ratings(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
 
 
 def review_response_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tillroll.operators.keys import lookup_key, sequence_keys
 from tillroll.plans import staging
 from tillroll.plans.staging import CLEAN_CTES, TRANSACTION_COLUMNS, TRANSACTION_TIMESTAMPS
 from tillroll.session import materialize
-from tillroll.sources.raw import ORDER_TIMESTAMPS, RawSource
+from tillroll.sources.raw import ORDER_TIMESTAMPS, RAW_DATASETS, RawSource
 
 ORDER_DATE_KEYS = {
     "purchase_date_key": "order_purchase_timestamp",
@@ -282,6 +283,30 @@ def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: Data
                          "fact_payment_key")
 
 
+_SHARED: dict[tuple, "StarSchema"] = {}
+
+
+def source_fingerprint(raw_dir: str, fmt: str = "parquet") -> tuple | None:
+    """(file, size, mtime) of every raw dataset file of a local source."""
+    if "://" in raw_dir and not raw_dir.startswith("file://"):
+        return None
+    root = raw_dir[len("file://"):] if raw_dir.startswith("file://") else raw_dir
+    entries = []
+    for name in RAW_DATASETS:
+        path = os.path.join(root, f"{name}.{fmt}")
+        if os.path.isfile(path):
+            st = os.stat(path)
+            entries.append((path, st.st_size, st.st_mtime_ns))
+        elif os.path.isdir(path):
+            for folder, _, files in os.walk(path):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(folder, f))
+                    entries.append((os.path.join(folder, f), st.st_size, st.st_mtime_ns))
+        else:
+            return None
+    return tuple(entries)
+
+
 class StarSchema:
     """The star schema of one load, each table built once and shared.
 
@@ -318,6 +343,24 @@ class StarSchema:
             stage_transactions=True,
         )
 
+    @classmethod
+    def shared(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> "StarSchema":
+        """The star schema of a raw source, built once per application.
+
+        Reports over the same source then reuse its materialized tables. The
+        reuse is keyed by the size and modification time of every raw file, so
+        changed inputs give a fresh build; sources that cannot be listed
+        locally are always rebuilt.
+        """
+        fingerprint = source_fingerprint(raw_dir, fmt)
+        if fingerprint is None:
+            return cls.from_raw(spark, raw_dir, fmt)
+        key = (spark.sparkContext.applicationId, raw_dir, fmt, fingerprint)
+        schema = _SHARED.get(key)
+        if schema is None:
+            schema = _SHARED[key] = cls.from_raw(spark, raw_dir, fmt)
+        return schema
+
     @cached_property
     def transactions(self) -> DataFrame:
         # Five builders read the transactions; stage them once.
@@ -415,47 +458,47 @@ class StarSchema:
 # Jobs over a raw folder.
 
 def dim_customer_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).dim_customer
+    return StarSchema.shared(spark, raw_dir).dim_customer
 
 
 def dim_merchant_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).dim_merchant
+    return StarSchema.shared(spark, raw_dir).dim_merchant
 
 
 def dim_product_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).dim_product
+    return StarSchema.shared(spark, raw_dir).dim_product
 
 
 def dim_payment_type_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).dim_payment_type
+    return StarSchema.shared(spark, raw_dir).dim_payment_type
 
 
 def dim_date_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).dim_date
+    return StarSchema.shared(spark, raw_dir).dim_date
 
 
 def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_orders
+    return StarSchema.shared(spark, raw_dir).fact_orders
 
 
 def fact_order_items_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_order_items
+    return StarSchema.shared(spark, raw_dir).fact_order_items
 
 
 def fact_payments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_payments
+    return StarSchema.shared(spark, raw_dir).fact_payments
 
 
 def fact_orders_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_orders_source_grain
+    return StarSchema.shared(spark, raw_dir).fact_orders_source_grain
 
 
 def fact_order_items_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_order_items_source_grain
+    return StarSchema.shared(spark, raw_dir).fact_order_items_source_grain
 
 
 def fact_payments_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.from_raw(spark, raw_dir).fact_payments_source_grain
+    return StarSchema.shared(spark, raw_dir).fact_payments_source_grain
 
 
 # The same tables in DuckDB SQL over the raw tables. Detail-fact keys and
