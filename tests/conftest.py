@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tillroll.session import local_session  # noqa: E402
-
 
 def data_root() -> Path:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -20,6 +18,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tillroll.session import local_session
+
     session = local_session(cores=4, shuffle_partitions=4, app_name="tillroll-tests")
     yield session
     session.stop()
