@@ -71,3 +71,19 @@ def zip_centroids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_customer_distance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     centroids = zip_centroids(RawSource(spark, raw_dir)["geolocation"])
     return seller_customer_distance(StarSchema.shared(spark, raw_dir), centroids)
+
+
+def _zip_centroids_sql() -> str:
+    from tillroll.functions.text import sql_strip
+    from tillroll.sources.raw import sql_raw_view
+
+    return (
+        f"WITH {sql_raw_view('geolocation')}\n"
+        "SELECT zip_code_prefix, count(*) AS points, avg(lat) AS lat, avg(lng) AS lng FROM ("
+        f"SELECT DISTINCT {sql_strip('geolocation_zip_code_prefix')} AS zip_code_prefix, "
+        "geolocation_lat AS lat, geolocation_lng AS lng FROM (SELECT DISTINCT * FROM raw_geolocation) "
+        "WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL "
+        "AND geolocation_lng IS NOT NULL) GROUP BY zip_code_prefix")
+
+
+ZIP_CENTROIDS_SQL = _zip_centroids_sql()

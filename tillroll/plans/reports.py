@@ -436,3 +436,20 @@ def customer_cohort_retention_job(spark: SparkSession, raw_dir: str) -> DataFram
 
 def rfm_scores_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rfm_scores(_schema(spark, raw_dir))
+
+
+# DuckDB SQL over the raw tables for the reports it states exactly.
+def _warehouse_ctes() -> str:
+    from tillroll.plans.warehouse import WAREHOUSE_CTES
+
+    return WAREHOUSE_CTES
+
+
+LIFECYCLE_STATUS_COUNTS_SQL = (
+    f"WITH {_warehouse_ctes()}\n"
+    "SELECT lifecycle_status, count(*) AS orders FROM fact_orders GROUP BY lifecycle_status")
+ORDER_BASKET_SIZES_SQL = (
+    f"WITH {_warehouse_ctes()}\n"
+    "SELECT item_count, distinct_product_count, count(*) AS orders, "
+    "CAST(sum(total_item_value) AS DECIMAL(24,2)) AS item_value "
+    "FROM fact_orders_source_grain GROUP BY item_count, distinct_product_count")

@@ -127,3 +127,16 @@ def review_response_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def duplicate_review_ids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return duplicate_review_ids(_reviews(spark, raw_dir))
+
+
+def _raw_reviews_cte() -> str:
+    from tillroll.sources.raw import sql_raw_view
+
+    return sql_raw_view("order_reviews")
+
+
+DUPLICATE_REVIEW_IDS_SQL = (
+    f"WITH {_raw_reviews_cte()}\n"
+    "SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS review_rows, "
+    "count(DISTINCT review_score) AS distinct_scores FROM raw_order_reviews "
+    "WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT order_id) >= 2")
