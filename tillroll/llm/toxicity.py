@@ -1,9 +1,10 @@
 """Find toxic passages and score texts by how unlikely clean text is to hold them.
 
-A word's weight is the log-odds that a document with it is toxic. It comes
+A word's weight is the log-odds of meeting it in toxic documents. It comes
 from counts of the word and of its beginnings: each longer beginning takes
 the estimate for the shorter one as its Dirichlet prior, so unseen inflected
-forms inherit what is known of their stem. A linear scan over the weights,
+forms inherit what is known of their stem. A word counts once for each
+different word before it, so copies of a document add no evidence. A linear scan over the weights,
 in which unknown words cost a little, finds all maximal-scoring segments.
 
 Scores of chance segments follow an extreme-value law in the length of the
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,18 +32,22 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import documents, held_out
 from tillroll.session import materialize
 
-#: Labelled documents to learn from at most, drawn by a hash of their id.
+#: Labelled documents to learn from, about; of more, that many are drawn by a
+#: hash of their ids.
 SAMPLE = 20_000
 #: Letters of the beginnings counted besides whole words.
 STEMS = (4, 5, 6)
-#: Weight of a prior, in documents, and toxic documents that must back a stem.
-PRIOR, SUPPORT = 10.0, 2
+#: Weight of a prior, in contexts, and contexts that must back a weight.
+PRIOR, SUPPORT = 3.0, 4
 #: Standard deviations taken off a log-odds estimate, so that rare words need
 #: more than a chance meeting with a toxic document.
 CAUTION = 2.0
-#: What a word without evidence takes from a segment.
-GAP = 0.7
+#: What a word without evidence takes from a segment, and the log-odds that
+#: count as evidence.
+GAP, EVIDENCE = 0.7, 1.0
 SIGNIFICANCE, THRESHOLD = 0.002, 0.7
+#: Segments whose scores are summed up at most, best first.
+JOINED = 6
 REMEMBERED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -68,24 +72,26 @@ class Model:
             found = next((w for b in reversed(beginnings(word)) if (w := self.weights.get(b)) is not None), 0.0)
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
-            self.words[word] = found = found if found > 0 else -GAP
+            self.words[word] = found = found if found > EVIDENCE else -GAP
         return found
 
     def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and all maximal segments (first word, end, score)."""
-        weights = np.fromiter(map(self.weight, LETTERS.findall(text.lower())), float)
+        words = LETTERS.findall(text.lower())
+        weights = np.array([-GAP if word == before else self.weight(word) for word, before in zip(words, ["", *words])])
         hits = np.flatnonzero(weights > 0)
         return len(weights), maximal_segments(hits.tolist(), weights[hits].tolist())
 
     def chance(self, words: int, scores: list[float]) -> float:
         """Probability that clean text of this length has segments with these scores."""
-        excess = sorted((self.rate * s - math.log(self.scale * max(words, 1)) for s in scores), reverse=True)
-        above = [e for e in excess if e > 0]
-        if not above:
-            return -math.expm1(-math.exp(-excess[0])) if excess else 1.0
-        total, r = sum(above), len(above)
-        logs = -total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r)
-        return min(math.exp(min(logs, 0.0)), -math.expm1(-math.exp(-above[0])))
+        best = sorted(scores, reverse=True)[:JOINED]
+        total, chance = 0.0, 1.0
+        for r, s in enumerate(best, 1):
+            total += max(self.rate * s - math.log(self.scale * max(words, 1)), 0.0)
+            if total > 0:  # each segment more halves what its number is worth
+                logs = r * math.log(2) - total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r)
+                chance = min(chance, -math.expm1(-math.exp(min(logs, 1.0))))
+        return chance
 
 
 def maximal_segments(places: list[int], weights: list[float]) -> list[tuple[int, int, float]]:
@@ -108,31 +114,39 @@ def maximal_segments(places: list[int], weights: list[float]) -> list[tuple[int,
     return [(first, end, after - before) for first, end, before, after in stack]
 
 
-def count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many toxic and clean documents each stem and word occurs, per task."""
-    counts = {0: Counter(), 1: Counter()}
+def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every word with the word before it, once per document."""
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            words = set(LETTERS.findall(text.lower()))
-            counts[toxic].update({b for w in words for b in beginnings(w)})
-    for toxic, found in counts.items():
-        yield pd.DataFrame({"part": pd.Series([*found], dtype=object), "toxic": toxic, "documents": list(found.values())})
+            words = LETTERS.findall(text.lower())
+            pairs = list({*zip(words, ["", *words])})
+            yield pd.DataFrame({"word": [w for w, _ in pairs], "before": [b for _, b in pairs], "toxic": toxic})
+
+
+def count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Toxic and clean contexts of each word and stem, per batch."""
+    for batch in batches:
+        parts = batch.assign(part=batch["word"].map(beginnings)).explode("part")
+        yield parts.groupby("part", as_index=False)[["bad", "clean"]].sum()
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from rows of doc_id, text and toxic (0 or 1)."""
+    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
+    share = sample / max(labelled.count(), 1)
     rows = materialize(
-        labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-        .select(F.xxhash64("doc_id").alias("draw"), "text", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy("draw").limit(sample).repartition(16), "toxicity-sample")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+        labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+        .select("text", F.col("toxic").cast("int").alias("toxic")).repartition(16), "toxicity-sample")
+    words = materialize(
+        rows.mapInPandas(contexts, "word string, before string, toxic int").distinct()
+        .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean")), "toxicity-words")
+    total = words.agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean")).first()
+    if not total.bad or not total.clean:
         return Model({})
-    base = sizes[1] / (sizes[0] + sizes[1])
+    base = total.bad / (total.bad + total.clean)
     counts = materialize(
-        rows.mapInPandas(count_beginnings, "part string, toxic int, documents long").groupBy("part")
-        .agg(*[F.sum(F.when(F.col("toxic") == t, F.col("documents")).otherwise(0)).alias(c)
-               for t, c in ((0, "clean"), (1, "bad"))])
+        words.mapInPandas(count_beginnings, "part string, bad long, clean long")
+        .groupBy("part").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
         .withColumn("stem", F.substring(F.regexp_replace("part", r"\$$", ""), 1, STEMS[0])), "toxicity-counts")
     suspect = (F.col("bad") >= SUPPORT) & (F.col("bad") > 2 * base * (F.col("bad") + F.col("clean")))
     found = counts.join(counts.where(suspect).select("stem").distinct(), "stem", "left_semi")
@@ -144,14 +158,17 @@ def posterior(counts: dict[str, tuple[int, int]], base: float) -> dict[str, floa
     """Cautious log-odds of each part against the share of toxic documents, `base`.
 
     The prior of a part is the estimate for its next shorter part."""
-    share, weights = {}, {}
+    share, weights, even = {}, {}, base / (1 - base)
     for part in sorted(counts, key=lambda p: (len(p.rstrip("$")), p.endswith("$"))):
-        bad, clean = counts[part]
+        (bad, clean), backed = counts[part], sum(counts[part]) >= SUPPORT
         shorter = [b for b in beginnings(part.rstrip("$"))[:-1] if b != part]
         prior = next((share[b] for b in reversed(shorter) if b in share), base)
         bad, clean = bad + PRIOR * prior, clean + PRIOR * (1 - prior)
-        share[part] = bad / (bad + clean)
-        weights[part] = math.log(bad / clean * (1 - base) / base) - CAUTION * math.sqrt(1 / bad + 1 / clean)
+        weight = math.log(bad / clean / even) - CAUTION * math.sqrt(1 / (bad + 1) + 1 / (clean + 1))
+        odds = even * math.exp(weight) if weight > 0 else bad / clean
+        share[part] = odds / (1 + odds)
+        if backed:  # else the shorter part's weight holds
+            weights[part] = weight
     return weights
 
 
