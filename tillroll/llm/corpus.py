@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 #: A token never spans a single space that a visible character follows, so a
 #: text may be cut in front of such spaces without changing its tokens.
 SAFE_BOUNDARY = re.compile(r" (?=\S)")
-#: Words are runs of anything but ASCII white space.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return table(spark, folder, "documents")
 
 
 def read_file(path: str) -> bytes:

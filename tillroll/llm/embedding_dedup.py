@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.blocks import comparable, in_blocks, smallest_reachable
+from tillroll.llm.corpus import table
 from tillroll.operators.graph import connected_components
 from tillroll.session import materialize
 
@@ -126,12 +127,12 @@ def link_vectors(vectors: DataFrame, least: float = SIMILARITY) -> DataFrame:
             place, "embedding array<double>, first long, copies long, class long, leaves array<long>"), "placed-vectors")
     members = in_blocks(placed.withColumn("leaf", F.explode("leaves")), "leaf", "class", F.lit(1), 4 * LEAF)
 
-    def compare(table: pa.Table) -> pa.Table:
-        found = linked(table["leaf"][0].as_py(), table["block"].to_numpy(), matrix(table["embedding"]),
-                       table["leaves"].to_numpy(), least)
+    def compare(members: pa.Table) -> pa.Table:
+        found = linked(members["leaf"][0].as_py(), members["block"].to_numpy(), matrix(members["embedding"]),
+                       members["leaves"].to_numpy(), least)
         root = smallest_reachable(found)
-        return pa.table({"class": table["class"], "first": table["first"],
-                         "links": found @ table["copies"].to_numpy(), "root": table["first"].to_numpy()[root]})
+        return pa.table({"class": members["class"], "first": members["first"],
+                         "links": found @ members["copies"].to_numpy(), "root": members["first"].to_numpy()[root]})
 
     found = materialize(members.groupBy("leaf", "low", "high").applyInArrow(
         compare, "class long, first long, links long, root long").where("links > 0"), "vector-links")
@@ -149,5 +150,5 @@ def link_vectors(vectors: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 def embedding_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every vector."""
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return link_vectors(vectors).drop("embedding")

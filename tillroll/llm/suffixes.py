@@ -11,7 +11,7 @@ import numpy as np
 
 class SuffixArray:
     """`order` has the suffixes in sorted order, `ranks` for each length 1, 2,
-    4... the class of the symbols from each place on.
+    4... the class of the symbols from each place on. The class lengths are in `widths`.
 
     `ends` is for each place the end of its text; suffixes stop there. With
     `depth`, suffixes that agree in so many symbols stay in the order of their
@@ -24,7 +24,7 @@ class SuffixArray:
         fresh = np.diff(symbols[self.order], prepend=-1) != 0
         rank = np.empty(len(symbols), np.int64)
         rank[self.order] = group_starts(fresh)
-        self.ranks, width = [rank], 1
+        self.ranks, self.widths, width = [rank], [1], 1
         while depth is None or width < depth:
             slots = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
             if not len(slots):
@@ -40,7 +40,8 @@ class SuffixArray:
             rank = rank.copy()
             rank[self.order] = group_starts(fresh)
             self.ranks.append(rank)
-            width *= 2
+            width += step
+            self.widths.append(width)
 
     def common_prefixes(self) -> np.ndarray:
         """How many symbols each suffix has in common with the one sorted before it."""
@@ -49,11 +50,11 @@ class SuffixArray:
         slots = slots[self.ranks[0][self.order[slots]] == self.ranks[0][self.order[slots - 1]]]
         one, two = self.order[slots], self.order[slots - 1]
         shared = np.zeros(len(slots), np.int64)
-        for level in reversed(range(len(self.ranks))):
-            a, b, rank = one + shared, two + shared, self.ranks[level]
+        for rank, width in zip(reversed(self.ranks), reversed(self.widths)):
+            a, b = one + shared, two + shared
             same = (a < self.ends[one]) & (b < self.ends[two])
             same[same] = rank[a[same]] == rank[b[same]]
-            shared[same] += 1 << level
+            shared[same] += width
         common[slots] = shared
         return common
 

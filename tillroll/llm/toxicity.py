@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import documents, held_out
+from tillroll.llm.corpus import documents, held_out, table
 from tillroll.session import materialize
 
 #: Labelled documents to learn from, about; of more, that many are drawn by a
@@ -207,16 +207,17 @@ def score(spark: SparkSession, text: Column, model: Model) -> Column:
     return scan(text)
 
 
-def learn_from_labels(spark: SparkSession, folder: str) -> Model:
+def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the labelled documents outside the held-out third."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    return learn(documents(spark, folder).where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    return learn(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id"))
 
 
 def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document and whether it counts as toxic."""
-    model = learn_from_labels(spark, folder)
-    return documents(spark, folder).select(
+    docs = documents(spark, folder)
+    model = learn_from_labels(docs, table(spark, folder, "labels"))
+    return docs.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), score(spark, F.col("text"), model).alias("found"),
     ).select("doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"),
              "found.passages")
