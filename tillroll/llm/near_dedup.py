@@ -159,7 +159,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         sketched.where("doc_id IS NOT NULL AND shingles > 0")
         .groupBy(*key).agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("first")), "shingle-sets")
     groups = connected_components(candidate_links(classes))
-    members = (docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("node"))
+    members = (docs.select("doc_id", "text").join(groups.hint("merge"), F.col("doc_id") == F.col("node"))
                .select(F.col("component").alias("group"), F.col("doc_id").alias("first"), "text"))
     links = (in_blocks(members, "group", "first", F.octet_length("text") / SHINGLE, GROUP_SHINGLES)
              .groupBy("group", "low", "high").applyInArrow(similar, "src long, dst long"))
