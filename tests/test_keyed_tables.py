@@ -1,0 +1,43 @@
+"""Keyed tables: later, replayed and restarted batches, and unreadable commits."""
+
+from __future__ import annotations
+
+import pytest
+
+from tillroll.streaming.tables import KeyedTable
+
+SCHEMA = "id long, value string"
+
+
+def table(spark, root, source="a") -> KeyedTable:
+    return KeyedTable(spark, str(root), ["id"], SCHEMA, source)
+
+
+def rows(keyed: KeyedTable) -> dict:
+    return {r.id: r.value for r in keyed.current().collect()}
+
+
+def test_batches_replace_rows_once(spark, tmp_path):
+    batch = lambda *values: spark.createDataFrame(list(values), SCHEMA)
+    keyed = table(spark, tmp_path)
+    assert rows(keyed) == {}
+    assert keyed.merge(batch((1, "a"), (2, "b")), 0) and keyed.merge(batch((2, "c"), (None, "n")), 1)
+    assert not keyed.merge(batch((1, "replayed")), 1)
+    assert rows(keyed) == {1: "a", 2: "c", None: "n"}
+    restarted = table(spark, tmp_path, "another checkpoint")
+    assert restarted.merge(batch((1, "d"), (3, "e")), 0)
+    assert rows(restarted) == {1: "d", 2: "c", 3: "e", None: "n"}
+    sizes = [spark.read.parquet(keyed.store.table_path("versions", "table", r)).count() for r in keyed.store.runs("versions")]
+    assert sizes == [2, 2, 2]  # no merge rewrites the table
+
+
+def test_unreadable_commits_are_no_empty_table(spark, tmp_path):
+    keyed = table(spark, tmp_path)
+    keyed.merge(spark.createDataFrame([(1, "a")], SCHEMA), 0)
+    (record,) = (tmp_path / "_commits/versions").glob("run=*/part-*.json")
+    record.write_text("{damaged for this test")
+    record.with_name(f".{record.name}.crc").write_bytes(b"")
+    with pytest.raises(Exception):
+        keyed.current()
+    with pytest.raises(Exception):
+        keyed.merge(spark.createDataFrame([(2, "b")], SCHEMA), 1)

@@ -129,7 +129,7 @@ def check_type_bounds(raw: RawSource) -> DataFrame:
     checks: dict[str, list] = {}
     for table, column, width in TEXT_BOUNDS:
         checks.setdefault(table, []).append(
-            (column, f"varchar({width})", F.length(strip(column)) > width))
+            (column, str(width), F.length(strip(column)) > width))
     for table, column in MONEY_BOUNDS:
         text = strip(column)
         big = text.rlike(MONEY_PATTERN) & (F.abs(text.try_cast("decimal(38,6)")) >= limit)

@@ -28,6 +28,12 @@ SEED = 42
 HOLDOUT = 0.2  # share of labelled rows kept out of training for evaluation
 
 
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and hold-out rows, told apart by a hash of the order id."""
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(100)) < 100 * HOLDOUT
+    return rows.where(~held_out), rows.where(held_out)
+
+
 def _first_line_context(s: StarSchema) -> DataFrame:
     """Per order: category, merchant state and merchant prefix of its first line."""
     lines = s.fact_order_items_source_grain.join(
@@ -118,7 +124,7 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame) -> DataFrame:
                "promised_f", "delivery_f", "delivered", "purchase_month", "purchase_weekday"]
     categorical = ["lifecycle_status", "customer_state", "merchant_state", "category"]
     labelled = feats.where(F.col("label").isNotNull())
-    train, test = labelled.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
+    train, test = _split(labelled)
     model = Pipeline(stages=_encoder(categorical, numeric) + [
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)]).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
@@ -141,7 +147,7 @@ def delivery_time_model(s: StarSchema, centroids: DataFrame) -> DataFrame:
                "purchase_weekday", "purchase_month", "promised_f", "distance_km", "distance_known"]
     categorical = ["customer_state", "merchant_state", "category"]
     delivered = feats.where((F.col("lifecycle_status") == "delivered") & F.col("delivery_days").isNotNull())
-    train, test = delivered.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
+    train, test = _split(delivered)
     model = Pipeline(stages=_encoder(categorical, numeric) + [
         GBTRegressor(labelCol="delivery_days", featuresCol="features", maxIter=20, maxDepth=5,
                      seed=SEED)]).fit(train)
@@ -156,7 +162,6 @@ def delivery_time_model(s: StarSchema, centroids: DataFrame) -> DataFrame:
 
 
 SEGMENTS = 5
-TOP_CATEGORIES = 8  # categories with their own share column in the mix
 
 
 def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
@@ -177,19 +182,14 @@ def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
     lines = s.fact_order_items_source_grain.join(
         orders.select("order_id", "customer_unique_id"), "order_id").join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
-    top = [r[0] for r in lines.groupBy("product_category_name").count().where(
-        F.col("product_category_name").isNotNull()).orderBy(F.desc("count"), "product_category_name")
-        .limit(TOP_CATEGORIES).collect()]
-    bucket = F.col("product_category_name")
-    mix = lines.withColumn("cat", F.when(bucket.isin(*top), bucket).otherwise(F.lit("_other"))).groupBy(
-        "customer_unique_id").pivot("cat", top + ["_other"]).count().na.fill(0)
-    share_cols = top + ["_other"]
-    total = sum(F.col(f"`{c}`") for c in share_cols)
-    mix = mix.select("customer_unique_id",
-                     *[(F.col(f"`{c}`") / total).alias(f"share_{i}") for i, c in enumerate(share_cols)])
+    lines = lines.withColumn("category", F.coalesce("product_category_name", F.lit("(none)")))
+    # The product catalogue has a fixed, small set of categories.
+    categories = sorted(r[0] for r in lines.select("category").distinct().collect())
+    mix = lines.groupBy("customer_unique_id").agg(*[
+        F.avg((F.col("category") == c).cast("double")).alias(f"share_{i}") for i, c in enumerate(categories)])
     feats = people.join(mix, "customer_unique_id", "left").na.fill(0.0).withColumn(
         "log_monetary", F.log1p(F.greatest("monetary", F.lit(0.0))))
-    inputs = ["recency_days", "frequency", "log_monetary"] + [f"share_{i}" for i in range(len(share_cols))]
+    inputs = ["recency_days", "frequency", "log_monetary"] + [f"share_{i}" for i in range(len(categories))]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -201,15 +201,13 @@ def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
 
 
 HORIZON_WEEKS = 8   # weeks forecast after the last week of data
-TREND_WEEKS = 26    # recent weeks the trend is fitted on
 
 
-def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS,
-                             window: int = TREND_WEEKS) -> DataFrame:
+def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Weekly item lines per category for the `horizon` weeks after the data ends.
 
     Each category's weekly series is zero-filled from its first week to the
-    last week of the data; a least-squares line over its last `window` weeks
+    last week of the data; a least-squares line over all its weeks
     (`regr_slope` / `regr_intercept`, distributed aggregates) is extended
     forward and floored at zero.
     """
@@ -226,8 +224,7 @@ def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS,
         "first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"))
     filled = grid.join(weekly, ["product_category_name", "week"], "left").na.fill(0, ["lines"])
     t = (F.datediff("week", F.lit(last_week)) / 7).cast("double")
-    recent = filled.withColumn("t", t).where(F.col("t") > -window)
-    fit = recent.groupBy("product_category_name").agg(
+    fit = filled.withColumn("t", t).groupBy("product_category_name").agg(
         F.regr_slope("lines", "t").alias("slope"), F.regr_intercept("lines", "t").alias("intercept"),
         F.avg("lines").alias("mean"), F.count(F.lit(1)).alias("weeks_fitted"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))

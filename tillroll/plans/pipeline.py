@@ -13,7 +13,8 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def _try_read(spark: SparkSession, raw_dir: str, name: str, fmt: str):
         df = read_dataset(spark, raw_dir, name, fmt)
         df.schema  # resolves the files
         return df, None
-    except (AnalysisException, ValueError) as exc:
+    except (PySparkException, Py4JJavaError, ValueError) as exc:
         return None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
 
 
@@ -186,7 +187,10 @@ def build_warehouse(spark: SparkSession, store: TableStore,
         load_time=load_time)
     tables = schema.tables()
     checks = warehouse_constraint_check(tables)
-    blocking = checks.where(F.col("kind").isin(*BLOCKING_KINDS) & (F.col("violations") > 0)).collect()
+    found = checks.where(F.col("violations") > 0).collect()
+    for row in found:
+        log.warning("constraint violated: %s", row.asDict())
+    blocking = [row for row in found if row.kind in BLOCKING_KINDS]
     if blocking:
         raise ValueError(f"warehouse constraints violated: {[r.asDict() for r in blocking]}")
     run_id = new_run_id()

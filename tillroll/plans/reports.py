@@ -325,10 +325,10 @@ def rfm_scores(s: StarSchema) -> DataFrame:
     from `sequence_keys` (range partitioning, no single-partition window), so
     the ranking scales with the number of people.
     """
-    orders = _orders_with_person(
-        s.fact_orders_source_grain.where(F.col("order_purchase_timestamp").isNotNull()), s)
-    orders = orders.withColumn("day", F.col("order_purchase_timestamp").cast("date"))
-    latest_day = orders.agg(F.max("day")).first()[0]
+    dated = s.fact_orders_source_grain.where(F.col("order_purchase_timestamp").isNotNull()).withColumn(
+        "day", F.col("order_purchase_timestamp").cast("date"))
+    latest_day = dated.agg(F.max("day")).first()[0]  # of all orders, also those without a person
+    orders = _orders_with_person(dated, s)
     people = orders.groupBy("customer_unique_id").agg(
         F.datediff(F.lit(latest_day), F.max("day")).cast("int").alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),

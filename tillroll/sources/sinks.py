@@ -14,6 +14,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,23 +87,26 @@ class TableStore:
         record = self.spark.createDataFrame(rows, "table_name string, run_id string, row_count bigint")
         record.coalesce(1).write.json(f"{self.root}/_commits/{layer}/run={run_id}")
 
-    def current_run(self, layer: str) -> str | None:
+    def runs(self, layer: str) -> list[str]:
+        """All committed runs of `layer` in order; none if it was never committed.
+
+        Any other failure to read the commits is an error: taking it for an
+        empty layer would let the next write lose what is there.
+        """
         path = f"{self.root}/_commits/{layer}"
         try:
-            record = self.spark.read.schema(
-                "table_name string, run_id string, row_count bigint").json(path)
-            latest = record.agg(F.max("run_id")).first()[0]
-        except Exception:
-            return None
-        return latest
-
-    def manifest(self, layer: str) -> DataFrame:
-        """(table_name, row_count) of the current commit of `layer`."""
-        run_id = self.current_run(layer)
-        if run_id is None:
-            raise FileNotFoundError(f"no committed {layer} tables under {self.root}")
-        return self.spark.read.json(f"{self.root}/_commits/{layer}/run={run_id}",
-                                    schema="table_name string, run_id string, row_count bigint")
+            record = self.spark.read.schema("table_name string, run_id string, row_count bigint").json(path, mode="FAILFAST")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        found = sorted(row.run_id or "" for row in record.select("run_id").distinct().collect())
+        if not all(found):
+            raise ValueError(f"unreadable commits under {path}")
+        return found
+
+    def current_run(self, layer: str) -> str | None:
+        return max(self.runs(layer), default=None)
 
     def read(self, layer: str, name: str) -> DataFrame:
         run_id = self.current_run(layer)
