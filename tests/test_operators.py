@@ -108,7 +108,7 @@ def test_exact_median_against_statistics(spark):
 def test_no_python_udf_in_warehouse_plan(spark, sf_small):
     from tillroll.plans.warehouse import StarSchema
 
-    s = StarSchema.shared(spark, sf_small)
+    s = StarSchema.from_raw(spark, sf_small)
     plan = s.fact_orders_source_grain._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None

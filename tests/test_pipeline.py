@@ -50,7 +50,7 @@ def test_full_load_and_rerun(spark, sf_small, store):
 def test_constraints_hold_except_reported_nulls(spark, sf_small):
     from tillroll.plans.audits import warehouse_constraint_check
 
-    checks = warehouse_constraint_check(StarSchema.shared(spark, sf_small).tables()).collect()
+    checks = warehouse_constraint_check(StarSchema.from_raw(spark, sf_small).tables()).collect()
     for r in checks:
         if r.kind in ("primary_key", "unique") or (r.kind == "foreign_key" and "date" in r.column_name):
             assert r.violations == 0, r

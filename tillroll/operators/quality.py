@@ -53,8 +53,9 @@ def foreign_key_violations(child: DataFrame, table: str, column: str, parent: Da
                            parent_column: str) -> DataFrame:
     """Non-NULL child values with no parent row; NULL passes."""
     keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return _report(orphans.agg(F.count(F.lit(1)).alias("violations")), table, column, "foreign_key")
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    orphans = values.join(keys, column, "left_anti")
+    return _report(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), table, column, "foreign_key")
 
 
 def null_cell(c: str, data_type) -> F.Column:

@@ -12,17 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY_PATTERN, parse_money
+from tillroll.functions.money import MONEY_PATTERN, parse_money, sql_parse_money
 from tillroll.functions.temporal import parse_timestamp
 from tillroll.functions.text import lower_case, strip
 from tillroll.operators.quality import (
-    foreign_key_violations, not_null_violations, primary_key_violations, scalar_row,
-    unique_violations,
+    foreign_key_violations, not_null_violations, primary_key_violations, scalar_row, unique_violations,
 )
 from tillroll.plans.warehouse import (
     FACT_ORDER_ITEMS_COLUMNS, FACT_ORDERS_COLUMNS, FACT_PAYMENTS_COLUMNS, StarSchema,
 )
-from tillroll.sources.raw import RAW_DATASETS, RawSource
+from tillroll.sources.raw import RAW_DATASETS, RawSource, sql_raw_view
 
 MONEY_COLUMNS = {"order_items": ("price", "freight_value"), "order_payments": ("payment_value",)}
 
@@ -42,19 +41,18 @@ def raw_duplicate_report(raw: RawSource) -> DataFrame:
         df = raw[name]
         money = {c: parse_money(c) for c in MONEY_COLUMNS.get(name, ()) if c in df.columns}
         typed = df.withColumns(money) if money else df
-        distinct = typed.distinct()
-        rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-        counts = distinct.agg(F.count(F.lit(1)).alias("distinct_rows"))
-        metrics = {"row_count": rows, "distinct_rows": counts}
+        repeats = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        conflicts = F.lit(None)
+        counts = repeats.select("_rows", F.lit(1).alias("_distinct"))
         if spec.natural_key:
             keys = list(spec.natural_key)
-            complete = distinct.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-            metrics["conflicting_keys"] = (complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                                           .agg(F.count_if(F.col("n") > 1).alias("conflicting_keys")))
-        row = scalar_row("table_name", name, metrics)
-        if not spec.natural_key:
-            row = row.withColumn("conflicting_keys", F.lit(None).cast("bigint"))
-        frames.append(row.select("table_name", "row_count", "distinct_rows", "conflicting_keys"))
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+            counts = repeats.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+            conflicts = F.count_if(complete & (F.col("_distinct") > 1))
+        frames.append(counts.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+            conflicts.cast("bigint").alias("conflicting_keys")).select(F.lit(name).alias("table_name"), "*"))
     return _union(frames)
 
 
@@ -74,14 +72,15 @@ def orphan_references(raw: RawSource) -> DataFrame:
     """Child rows whose reference matches no parent row exactly."""
     frames = []
     for child, c_col, parent, p_col in RAW_REFERENCES:
-        values = raw[child].select(F.col(c_col).alias("v")).where(F.col("v").isNotNull())
-        parents = raw[parent].select(F.col(p_col).alias("v")).where(F.col("v").isNotNull()).distinct()
-        orphans = values.join(parents, "v", "left_anti")
-        frames.append(scalar_row("reference", f"{child}.{c_col}->{parent}.{p_col}", {
-            "child_rows": values.agg(F.count(F.lit(1))),
-            "orphan_rows": orphans.agg(F.count(F.lit(1))),
-            "orphan_keys": orphans.agg(F.count_distinct("v")),
-        }))
+        values = (raw[child].where(F.col(c_col).isNotNull()).groupBy(F.col(c_col).alias("v"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        parents = raw[parent].select(F.col(p_col).alias("v"), F.lit(True).alias("known")).distinct()
+        orphan = F.col("known").isNull()
+        frames.append(values.join(parents, "v", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_keys"),
+        ).select(F.lit(f"{child}.{c_col}->{parent}.{p_col}").alias("reference"), "*"))
     return _union(frames)
 
 
@@ -256,9 +255,9 @@ def fanout_audit(s: StarSchema) -> DataFrame:
                                             F.sum("total_payment_value").alias("p"))
     rows = [
         ("item_rows", s.fact_order_items.agg(F.count(F.lit(1)).alias("v")),
-         s.fact_order_items_source_grain.agg(F.count(F.lit(1)).alias("v"))),
+         s.item_lines.agg(F.count(F.lit(1)).alias("v"))),
         ("payment_rows", s.fact_payments.agg(F.count(F.lit(1)).alias("v")),
-         s.fact_payments_source_grain.agg(F.count(F.lit(1)).alias("v"))),
+         s.payment_lines.agg(F.count(F.lit(1)).alias("v"))),
         ("total_item_value", joined.select(F.col("i").alias("v")), source.select(F.col("i").alias("v"))),
         ("total_payment_value", joined.select(F.col("p").alias("v")), source.select(F.col("p").alias("v"))),
     ]
@@ -288,12 +287,40 @@ def category_translation_gaps_job(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def unresolved_lookups_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return unresolved_lookups(StarSchema.shared(spark, raw_dir))
+    return unresolved_lookups(StarSchema.from_raw(spark, raw_dir))
 
 
 def warehouse_constraint_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse_constraint_check(StarSchema.shared(spark, raw_dir).tables())
+    return warehouse_constraint_check(StarSchema.from_raw(spark, raw_dir).tables())
 
 
 def fanout_audit_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return fanout_audit(StarSchema.shared(spark, raw_dir))
+    return fanout_audit(StarSchema.from_raw(spark, raw_dir))
+
+
+def _orphan_references_sql() -> str:
+    views = ", ".join(sql_raw_view(name) for name in RAW_DATASETS)
+    return f"WITH {views}\n" + " UNION ALL ".join(
+        f"SELECT '{child}.{c}->{parent}.{p}' AS reference, count(*) AS child_rows, "
+        f"count(*) FILTER (NOT known) AS orphan_rows, count(DISTINCT v) FILTER (NOT known) AS orphan_keys "
+        f"FROM (SELECT {c} AS v, {c} IN (SELECT {p} FROM raw_{parent} WHERE {p} IS NOT NULL) AS known "
+        f"FROM raw_{child} WHERE {c} IS NOT NULL)" for child, c, parent, p in RAW_REFERENCES)
+
+
+def _raw_duplicate_report_sql() -> str:
+    parts = []
+    for name, spec in RAW_DATASETS.items():
+        money = ", ".join(f"{sql_parse_money(c)} AS {c}" for c in MONEY_COLUMNS.get(name, ()))
+        rows = f"(SELECT *{f' REPLACE ({money})' if money else ''} FROM raw_{name})"
+        keys = list(spec.natural_key or ())
+        conflicts = (f"(SELECT count(*) FROM (SELECT 1 FROM (SELECT DISTINCT * FROM {rows}) WHERE "
+                     f"{' AND '.join(f'{k} IS NOT NULL' for k in keys)} GROUP BY {', '.join(keys)} HAVING count(*) > 1))"
+                     if keys else "NULL")
+        parts.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {rows}) AS row_count, "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {rows})) AS distinct_rows, "
+                     f"{conflicts} AS conflicting_keys")
+    return f"WITH {', '.join(sql_raw_view(name) for name in RAW_DATASETS)}\n" + " UNION ALL ".join(parts)
+
+
+ORPHAN_REFERENCES_SQL = _orphan_references_sql()
+RAW_DUPLICATE_REPORT_SQL = _raw_duplicate_report_sql()

@@ -13,7 +13,7 @@ MIN_PAIR_ORDERS = 2  # a pair is reported once two orders hold both products
 
 def order_products(s: StarSchema) -> DataFrame:
     """Distinct (order, product) of the source item lines."""
-    return s.fact_order_items_source_grain_wide.select("order_id", "product_id").distinct()
+    return s.item_lines.select("order_id", "product_id").distinct()
 
 
 def products_bought_together(s: StarSchema, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
@@ -57,8 +57,8 @@ def co_purchase_components(s: StarSchema) -> DataFrame:
 
 
 def products_bought_together_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return products_bought_together(StarSchema.shared(spark, raw_dir))
+    return products_bought_together(StarSchema.from_raw(spark, raw_dir))
 
 
 def co_purchase_components_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return co_purchase_components(StarSchema.shared(spark, raw_dir))
+    return co_purchase_components(StarSchema.from_raw(spark, raw_dir))

@@ -42,7 +42,7 @@ def seller_customer_distance(s: StarSchema, centroids: DataFrame) -> DataFrame:
     a merchant with a tenth of all lines reaches the distance step as one row
     per prefix pair, not one per line.
     """
-    lines = (s.fact_order_items_source_grain
+    lines = (s.item_lines
              .where(F.col("merchant_key").isNotNull() & F.col("customer_key").isNotNull())
              .select("merchant_key", "customer_key"))
     lines = lines.join(s.dim_merchant.select(
@@ -70,7 +70,7 @@ def zip_centroids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_customer_distance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     centroids = zip_centroids(RawSource(spark, raw_dir)["geolocation"])
-    return seller_customer_distance(StarSchema.shared(spark, raw_dir), centroids)
+    return seller_customer_distance(StarSchema.from_raw(spark, raw_dir), centroids)
 
 
 def _zip_centroids_sql() -> str:

@@ -12,20 +12,23 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.temporal import iso_weekday, seconds_between
+from tillroll.functions.text import strip
 from tillroll.operators.cleaning import distinct_rows
 from tillroll.plans.geography import haversine_km, zip_centroids
 from tillroll.plans.warehouse import StarSchema
+from tillroll.session import materialize
 from tillroll.sources.raw import RawSource
 
 SEED = 42
 HOLDOUT = 0.2  # share of labelled rows kept out of training for evaluation
+LINE_LISTS = ["categories", "merchant_states"]  # one value per line of an order
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,18 +37,34 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held_out), rows.where(held_out)
 
 
-def _first_line_context(s: StarSchema) -> DataFrame:
-    """Per order: category, merchant state and merchant prefix of its first line."""
-    lines = s.fact_order_items_source_grain.join(
-        s.dim_product.select("product_key", "product_category_name"), "product_key", "left").join(
-        s.dim_merchant.select("merchant_key", "merchant_state", "merchant_zip_code_prefix"),
-        "merchant_key", "left")
-    first = lines.groupBy("order_id").agg(F.min(F.struct(
-        F.coalesce("product_category_name", F.lit("")).alias("c"),
-        "merchant_state", "merchant_zip_code_prefix")).alias("f"))
-    return first.select("order_id", F.col("f.c").alias("category"),
-                        F.col("f.merchant_state").alias("merchant_state"),
-                        F.col("f.merchant_zip_code_prefix").alias("merchant_zip"))
+def product_sizes(products: DataFrame) -> DataFrame:
+    """Weight in kg and volume in litres per stripped product id."""
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    return products.where(F.col("product_id").isNotNull()).groupBy(strip("product_id").alias("product_id")).agg(
+        (F.max("product_weight_g") / 1000).alias("weight"), (F.max(volume) / 1000).alias("volume"))
+
+
+def _line_features(s: StarSchema, sizes: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per order, over all its lines: categories and merchant states, freight,
+    weight, volume, and the longest way from a merchant to the buyer."""
+    def points(side: str) -> DataFrame:
+        return centroids.select(*[F.col(c).alias(f"{side}_{n}") for c, n in
+                                  (("zip_code_prefix", "zip"), ("lat", "lat"), ("lng", "lng"))])
+
+    lines = (s.item_lines.join(s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
+             .join(s.dim_merchant.select("merchant_key", "merchant_state", F.col("merchant_zip_code_prefix").alias("m_zip")),
+                   "merchant_key", "left")
+             .join(s.dim_customer.select("customer_key", F.col("customer_zip_code_prefix").alias("c_zip")),
+                   "customer_key", "left")
+             .join(sizes, "product_id", "left").join(points("m"), "m_zip", "left").join(points("c"), "c_zip", "left"))
+    km = haversine_km(F.col("m_lat"), F.col("m_lng"), F.col("c_lat"), F.col("c_lng"))
+    return lines.groupBy("order_id").agg(
+        F.collect_list(F.coalesce("product_category_name", F.lit("(none)"))).alias("categories"),
+        F.collect_list(F.coalesce("merchant_state", F.lit("(none)"))).alias("merchant_states"),
+        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(n) for c, n in
+          (("freight_value", "freight"), ("weight", "weight"), ("volume", "volume"))],
+        F.coalesce(F.max(km), F.lit(0.0)).alias("distance_km"),
+        F.max(km.isNotNull()).cast("double").alias("distance_known"))
 
 
 def _label(c: str) -> F.Column:
@@ -53,24 +72,19 @@ def _label(c: str) -> F.Column:
     return F.when(F.length(F.coalesce(c, F.lit(""))) > 0, F.col(c)).otherwise("(none)").alias(c)
 
 
-def order_features(s: StarSchema, centroids: DataFrame | None = None) -> DataFrame:
-    """One feature row per kept order."""
+def order_features(s: StarSchema, products: DataFrame, centroids: DataFrame) -> DataFrame:
+    """One feature row per kept order, stored once as every fit reads it again."""
     orders = s.fact_orders_source_grain.join(
-        s.dim_customer.select("customer_key", "customer_state", "customer_zip_code_prefix"),
-        "customer_key", "left")
-    freight = s.fact_order_items_source_grain_wide.groupBy("order_id").agg(
-        F.sum("freight_value").alias("freight"))
-    rows = orders.join(freight, "order_id", "left").join(_first_line_context(s), "order_id", "left")
+        s.dim_customer.select("customer_key", "customer_state"), "customer_key", "left")
+    rows = orders.join(_line_features(s, product_sizes(products), centroids), "order_id")
     ts = F.col("order_purchase_timestamp")
     rows = rows.select(
         "order_id", "lifecycle_status", "order_purchase_timestamp", "order_delivered_customer_date",
-        _label("customer_state"), _label("merchant_state"), _label("category"),
-        "customer_zip_code_prefix", "merchant_zip",
+        _label("customer_state"), *LINE_LISTS, "freight", "weight", "volume", "distance_km", "distance_known",
         F.col("item_count").cast("double").alias("item_count"),
         F.col("distinct_product_count").cast("double").alias("distinct_products"),
         F.col("total_item_value").cast("double").alias("item_value"),
         F.col("total_payment_value").cast("double").alias("payment_value"),
-        F.coalesce(F.col("freight").cast("double"), F.lit(0.0)).alias("freight"),
         F.coalesce(F.hour(ts), F.lit(0)).cast("double").alias("purchase_hour"),
         F.coalesce(iso_weekday(ts), F.lit(0)).cast("double").alias("purchase_weekday"),
         F.coalesce(F.month(ts), F.lit(0)).cast("double").alias("purchase_month"),
@@ -81,30 +95,22 @@ def order_features(s: StarSchema, centroids: DataFrame | None = None) -> DataFra
         (seconds_between("order_delivered_customer_date", "order_purchase_timestamp") / 86400.0)
         .alias("delivery_days"),
     )
-    if centroids is not None:
-        m = centroids.select(F.col("zip_code_prefix").alias("merchant_zip"), F.col("lat").alias("m_lat"),
-                             F.col("lng").alias("m_lng"))
-        c = centroids.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
-                             F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-        rows = rows.join(m, "merchant_zip", "left").join(c, "customer_zip_code_prefix", "left")
-        km = haversine_km(F.col("m_lat"), F.col("m_lng"), F.col("c_lat"), F.col("c_lng"))
-        rows = rows.withColumns({"distance_km": F.coalesce(km, F.lit(0.0)),
-                                 "distance_known": km.isNotNull().cast("double")})
-    return rows
+    return materialize(rows, "order-features")
 
 
 def _encoder(categorical: list[str], numeric: list[str]) -> list:
-    stages = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
-                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical],
-                                  outputCol="features", handleInvalid="keep"))
-    return stages
-
-
-def review_low_score_model(s: StarSchema, reviews: DataFrame) -> DataFrame:
+    """Indicators of the categories, counts of the listed values, and the numbers."""
+    return [
+        StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical],
+                      handleInvalid="keep"),
+        *[CountVectorizer(inputCol=c, outputCol=f"{c}_n") for c in LINE_LISTS],
+        VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical] + [f"{c}_n" for c in LINE_LISTS],
+                        outputCol="features", handleInvalid="keep"),
+    ]
+
+
+def review_low_score_model(s: StarSchema, reviews: DataFrame, products: DataFrame, centroids: DataFrame) -> DataFrame:
     """Probability that an order gets a low (1 or 2) review, for every kept order.
 
     Labels come from the order's distinct scored reviews (low when any is
@@ -113,7 +119,7 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame) -> DataFrame:
     """
     labels = (distinct_rows(reviews).where(F.col("review_score").isNotNull())
               .groupBy("order_id").agg(F.max(F.col("review_score").isin(1, 2).cast("double")).alias("label")))
-    feats = order_features(s).withColumns({
+    feats = order_features(s, products, centroids).withColumns({
         "days_late_f": F.coalesce("days_late", F.lit(0.0)),
         "is_late": F.coalesce((F.col("days_late") > 0).cast("double"), F.lit(0.0)),
         "promised_f": F.coalesce("promised_days", F.lit(0.0)),
@@ -121,8 +127,9 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame) -> DataFrame:
         "delivered": F.col("order_delivered_customer_date").isNotNull().cast("double"),
     }).join(labels, "order_id", "left")
     numeric = ["item_count", "distinct_products", "item_value", "freight", "days_late_f", "is_late",
-               "promised_f", "delivery_f", "delivered", "purchase_month", "purchase_weekday"]
-    categorical = ["lifecycle_status", "customer_state", "merchant_state", "category"]
+               "promised_f", "delivery_f", "delivered", "purchase_month", "purchase_weekday",
+               "weight", "volume", "distance_km", "distance_known"]
+    categorical = ["lifecycle_status", "customer_state"]
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _split(labelled)
     model = Pipeline(stages=_encoder(categorical, numeric) + [
@@ -136,21 +143,22 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame) -> DataFrame:
         F.lit(auc).alias("holdout_auc"))
 
 
-def delivery_time_model(s: StarSchema, centroids: DataFrame) -> DataFrame:
+def delivery_time_model(s: StarSchema, products: DataFrame, centroids: DataFrame) -> DataFrame:
     """Predicted delivery days for every kept order, from purchase time,
     places, distance, merchant and product features; gradient-boosted trees
     fitted on 80% of the delivered orders, with the hold-out RMSE and the
     RMSE of always predicting the training mean on every row."""
-    feats = order_features(s, centroids).withColumn(
+    feats = order_features(s, products, centroids).withColumn(
         "promised_f", F.coalesce("promised_days", F.lit(0.0)))
     numeric = ["item_count", "distinct_products", "item_value", "freight", "purchase_hour",
-               "purchase_weekday", "purchase_month", "promised_f", "distance_km", "distance_known"]
-    categorical = ["customer_state", "merchant_state", "category"]
+               "purchase_weekday", "purchase_month", "promised_f", "distance_km", "distance_known",
+               "weight", "volume"]
+    categorical = ["customer_state"]
     delivered = feats.where((F.col("lifecycle_status") == "delivered") & F.col("delivery_days").isNotNull())
     train, test = _split(delivered)
     model = Pipeline(stages=_encoder(categorical, numeric) + [
-        GBTRegressor(labelCol="delivery_days", featuresCol="features", maxIter=20, maxDepth=5,
-                     seed=SEED)]).fit(train)
+        GBTRegressor(labelCol="delivery_days", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1,
+                     minInstancesPerNode=50, seed=SEED)]).fit(train)
     evaluator = RegressionEvaluator(labelCol="delivery_days", metricName="rmse")
     rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("delivery_days")).first()[0]
@@ -179,7 +187,7 @@ def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
         .cast("double").alias("recency_days"),
         F.count_distinct("order_id").cast("double").alias("frequency"),
         F.sum("total_payment_value").cast("double").alias("monetary"))
-    lines = s.fact_order_items_source_grain.join(
+    lines = s.item_lines.join(
         orders.select("order_id", "customer_unique_id"), "order_id").join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
     lines = lines.withColumn("category", F.coalesce("product_category_name", F.lit("(none)")))
@@ -211,7 +219,7 @@ def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS) -> Dat
     (`regr_slope` / `regr_intercept`, distributed aggregates) is extended
     forward and floored at zero.
     """
-    lines = s.fact_order_items_source_grain.select("order_id", "product_key", "order_purchase_timestamp").join(
+    lines = s.item_lines.select("order_id", "product_key", "order_purchase_timestamp").join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left").where(
         F.col("order_purchase_timestamp").isNotNull())
     weekly = lines.groupBy(
@@ -235,18 +243,20 @@ def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS) -> Dat
 
 
 def review_low_score_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_low_score_model(StarSchema.shared(spark, raw_dir),
-                                  RawSource(spark, raw_dir)["order_reviews"])
+    raw = RawSource(spark, raw_dir)
+    return review_low_score_model(StarSchema.from_raw(spark, raw_dir), raw["order_reviews"],
+                                  raw["shop_products"], zip_centroids(raw["geolocation"]))
 
 
 def delivery_time_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return delivery_time_model(StarSchema.shared(spark, raw_dir),
-                               zip_centroids(RawSource(spark, raw_dir)["geolocation"]))
+    raw = RawSource(spark, raw_dir)
+    return delivery_time_model(StarSchema.from_raw(spark, raw_dir), raw["shop_products"],
+                               zip_centroids(raw["geolocation"]))
 
 
 def customer_segments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customer_segments(StarSchema.shared(spark, raw_dir))
+    return customer_segments(StarSchema.from_raw(spark, raw_dir))
 
 
 def category_demand_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return category_demand_forecast(StarSchema.shared(spark, raw_dir))
+    return category_demand_forecast(StarSchema.from_raw(spark, raw_dir))

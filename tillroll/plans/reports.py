@@ -3,8 +3,8 @@
 Each report is one declarative plan over the warehouse tables of a
 `StarSchema`; grouped measures use partial (map-side) aggregation, so a hot
 merchant or product is reduced before any shuffle. Reports that need the
-source grain read `fact_*_source_grain`, which is free of the item x payment
-double counting.
+source grain read `fact_orders_source_grain`, `item_lines` and `payment_lines`,
+which are free of the item x payment double counting.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SECONDS_PER_DAY = 86400.0
 
 
 def _schema(spark: SparkSession, raw_dir: str) -> StarSchema:
-    return StarSchema.shared(spark, raw_dir)
+    return StarSchema.from_raw(spark, raw_dir)
 
 
 def _sum(c: str) -> F.Column:
@@ -36,7 +36,7 @@ def _share(part: F.Column, whole: F.Column) -> F.Column:
 
 def kept_item_lines(s: StarSchema) -> DataFrame:
     """Source item lines of kept orders, with their ids and freight."""
-    return s.fact_order_items_source_grain_wide
+    return s.item_lines
 
 
 def freight_per_order(s: StarSchema) -> DataFrame:
@@ -87,7 +87,7 @@ def sales_by_iso_week(s: StarSchema) -> DataFrame:
 
 def category_sales(s: StarSchema) -> DataFrame:
     """Lines, orders and value per product category of the source lines."""
-    lines = s.fact_order_items_source_grain.join(
+    lines = s.item_lines.join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
     grouped = lines.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("item_lines"), F.count_distinct("order_id").alias("orders"),
@@ -97,7 +97,7 @@ def category_sales(s: StarSchema) -> DataFrame:
 
 def merchant_sales(s: StarSchema) -> DataFrame:
     """Lines, orders, products and value per merchant; NULL keys form one row."""
-    grouped = s.fact_order_items_source_grain.groupBy("merchant_key").agg(
+    grouped = s.item_lines.groupBy("merchant_key").agg(
         F.count(F.lit(1)).alias("item_lines"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("product_key").alias("distinct_products"), _sum("price").alias("item_value"))
     named = grouped.join(s.dim_merchant.select("merchant_key", "merchant_id", "merchant_state"),
@@ -134,7 +134,7 @@ def customer_state_sales(s: StarSchema) -> DataFrame:
 
 def payment_type_mix(s: StarSchema) -> DataFrame:
     """Count, value and value share per payment type at the source grain."""
-    pays = s.fact_payments_source_grain.join(
+    pays = s.payment_lines.drop("payment_type").join(
         s.dim_payment_type.select("payment_type_key", "payment_type"), "payment_type_key", "left")
     grouped = pays.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
@@ -146,7 +146,7 @@ def payment_type_mix(s: StarSchema) -> DataFrame:
 
 def installment_profile(s: StarSchema) -> DataFrame:
     """Credit-card payments of kept orders per number of instalments."""
-    pays = s.fact_payments_source_grain_wide.where(lower_case("payment_type") == "credit_card")
+    pays = s.payment_lines.where(lower_case("payment_type") == "credit_card")
     grouped = pays.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("payments"), _sum("payment_value").alias("payment_value"))
     return grouped.withColumn("avg_value", _share(F.col("payment_value"), F.col("payments")))
@@ -265,7 +265,7 @@ def late_delivery_by_month(s: StarSchema) -> DataFrame:
 
 def merchant_dispatch_delays(s: StarSchema) -> DataFrame:
     """How often each merchant hands lines to the carrier after the shipping limit."""
-    lines = s.fact_order_items_source_grain.where(
+    lines = s.item_lines.where(
         F.col("merchant_key").isNotNull() & F.col("shipping_limit_date").isNotNull())
     handoff = s.fact_orders_source_grain.select("order_id", "order_delivered_carrier_date").where(
         F.col("order_delivered_carrier_date").isNotNull())
@@ -453,3 +453,62 @@ ORDER_BASKET_SIZES_SQL = (
     "SELECT item_count, distinct_product_count, count(*) AS orders, "
     "CAST(sum(total_item_value) AS DECIMAL(24,2)) AS item_value "
     "FROM fact_orders_source_grain GROUP BY item_count, distinct_product_count")
+
+
+def _report_sql(body: str) -> str:
+    return f"WITH {_warehouse_ctes()}\n{body}"
+
+
+_FREIGHT = "(SELECT order_id, sum(freight_value) AS freight FROM source_lines GROUP BY order_id)"
+_LATE = "datediff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE))"
+_DELIVERED = ("lifecycle_status = 'delivered' AND order_purchase_timestamp IS NOT NULL "
+              "AND order_delivered_customer_date IS NOT NULL")
+
+MONTHLY_SALES_SQL = _report_sql(
+    "SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(*) AS orders, sum(item_count) AS item_lines, "
+    "sum(total_item_value) AS item_value, coalesce(sum(freight), 0) AS freight_value, "
+    f"sum(total_payment_value) AS payment_value FROM fact_orders_source_grain LEFT JOIN {_FREIGHT} USING (order_id) "
+    "GROUP BY 1")
+SALES_BY_WEEKDAY_SQL = _report_sql(
+    "SELECT isodow(order_purchase_timestamp) AS day_of_week_number, dayname(order_purchase_timestamp) AS "
+    "day_of_week_name, isodow(order_purchase_timestamp) > 5 AS is_weekend, count(*) AS orders, "
+    "sum(total_item_value) AS item_value, CAST(sum(total_item_value) AS DOUBLE) / count(*) AS avg_order_value "
+    "FROM fact_orders_source_grain WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3")
+SALES_BY_ISO_WEEK_SQL = _report_sql(
+    "SELECT year(order_purchase_timestamp) AS year_number, weekofyear(order_purchase_timestamp) AS week_of_year, "
+    "count(*) AS orders, sum(total_item_value) AS item_value, sum(total_payment_value) AS payment_value "
+    "FROM fact_orders_source_grain WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2")
+CATEGORY_SALES_SQL = _report_sql(
+    "SELECT product_category_name, count(*) AS item_lines, count(DISTINCT order_id) AS orders, "
+    "sum(price) AS item_value, CAST(sum(price) AS DOUBLE) / count(*) AS avg_price "
+    "FROM fact_order_items_source_grain LEFT JOIN dim_product USING (product_key) GROUP BY 1")
+MERCHANT_SALES_SQL = _report_sql(
+    "SELECT merchant_key, merchant_id, merchant_state, count(*) AS item_lines, count(DISTINCT order_id) AS orders, "
+    "count(DISTINCT product_key) AS distinct_products, sum(price) AS item_value "
+    "FROM fact_order_items_source_grain LEFT JOIN dim_merchant USING (merchant_key) GROUP BY 1, 2, 3")
+CUSTOMER_STATE_SALES_SQL = _report_sql(
+    "SELECT customer_state, count(*) AS orders, count(DISTINCT customer_unique_id) AS buyers, "
+    "sum(total_item_value) AS item_value, sum(total_payment_value) AS payment_value "
+    "FROM fact_orders_source_grain LEFT JOIN dim_customer USING (customer_key) GROUP BY 1")
+PAYMENT_TYPE_MIX_SQL = _report_sql(
+    "SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders, sum(payment_value) AS payment_value, "
+    "CAST(sum(payment_value) AS DOUBLE) / CAST(sum(sum(payment_value)) OVER () AS DOUBLE) AS value_share "
+    "FROM fact_payments_source_grain LEFT JOIN dim_payment_type USING (payment_type_key) GROUP BY 1")
+STATE_TO_STATE_FLOWS_SQL = _report_sql(
+    "SELECT merchant_state, customer_state, count(*) AS lines, sum(price) AS item_value, "
+    "coalesce(sum(freight_value), 0) AS freight_value, coalesce(merchant_state = customer_state, false) AS same_state "
+    "FROM source_lines JOIN fact_orders USING (order_id) LEFT JOIN dim_merchant USING (merchant_id) "
+    "LEFT JOIN dim_customer USING (customer_key) GROUP BY 1, 2")
+DELIVERY_PERFORMANCE_BY_STATE_SQL = _report_sql(
+    "SELECT customer_state, count(*) AS delivered_orders, "
+    "avg(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400) AS avg_delivery_days, "
+    f"count(*) FILTER ({_LATE} > 0) AS late_orders, count(*) FILTER ({_LATE} > 0) / count(*) AS late_share "
+    f"FROM fact_orders LEFT JOIN dim_customer USING (customer_key) WHERE {_DELIVERED} GROUP BY 1")
+LATE_DELIVERY_BY_MONTH_SQL = _report_sql(
+    "SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(*) AS delivered_orders, "
+    f"count(*) FILTER ({_LATE} > 0) AS late_orders, count(*) FILTER ({_LATE} > 0) / count(*) AS late_share, "
+    f"avg({_LATE}) FILTER ({_LATE} > 0) AS avg_days_late FROM fact_orders WHERE {_DELIVERED} GROUP BY 1")
+CUSTOMER_ORDER_FREQUENCY_SQL = _report_sql(
+    "SELECT orders_per_person, count(*) AS people FROM (SELECT count(DISTINCT order_id) AS orders_per_person "
+    "FROM fact_orders JOIN dim_customer USING (customer_key) WHERE customer_unique_id IS NOT NULL "
+    "GROUP BY customer_unique_id) GROUP BY 1")

@@ -32,7 +32,7 @@ def scored_reviews(reviews: DataFrame, s: StarSchema) -> DataFrame:
 def review_score_by_category(reviews: DataFrame, s: StarSchema) -> DataFrame:
     """Review count, mean score and low share per product category of the
     reviewed order's lines; a review counts once per distinct category."""
-    categories = (s.fact_order_items_source_grain.select("order_id", "product_key")
+    categories = (s.item_lines.select("order_id", "product_key")
                   .join(s.dim_product.select("product_key", "product_category_name"),
                         "product_key", "left")
                   .select("order_id", "product_category_name").distinct())
@@ -71,7 +71,7 @@ def review_score_vs_delay(reviews: DataFrame, s: StarSchema) -> DataFrame:
 
 def merchant_ratings(reviews: DataFrame, s: StarSchema) -> DataFrame:
     """Reviews of orders holding a merchant's lines, once per distinct merchant."""
-    merchants = (s.fact_order_items_source_grain.where(F.col("merchant_key").isNotNull())
+    merchants = (s.item_lines.where(F.col("merchant_key").isNotNull())
                  .select("order_id", "merchant_key").distinct())
     joined = scored_reviews(reviews, s).join(merchants, "order_id")
     grouped = joined.groupBy("merchant_key").agg(
@@ -110,15 +110,15 @@ def _reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def review_score_by_category_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_score_by_category(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
+    return review_score_by_category(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
 
 
 def review_score_vs_delay_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_score_vs_delay(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
+    return review_score_vs_delay(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
 
 
 def merchant_ratings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return merchant_ratings(_reviews(spark, raw_dir), StarSchema.shared(spark, raw_dir))
+    return merchant_ratings(_reviews(spark, raw_dir), StarSchema.from_raw(spark, raw_dir))
 
 
 def review_response_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:

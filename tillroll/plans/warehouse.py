@@ -16,7 +16,6 @@ the same rows.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,7 @@ from tillroll.operators.keys import lookup_key, sequence_keys
 from tillroll.plans import staging
 from tillroll.plans.staging import CLEAN_CTES, TRANSACTION_COLUMNS, TRANSACTION_TIMESTAMPS
 from tillroll.session import materialize
-from tillroll.sources.raw import ORDER_TIMESTAMPS, RAW_DATASETS, RawSource
+from tillroll.sources.raw import ORDER_TIMESTAMPS, RawSource
 
 ORDER_DATE_KEYS = {
     "purchase_date_key": "order_purchase_timestamp",
@@ -249,9 +248,9 @@ def build_fact_orders_source_grain(fact_orders: DataFrame, items: DataFrame,
     return joined.select(*FACT_ORDERS_COLUMNS)
 
 
-def build_fact_order_items_source_grain(items: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame,
-                                        fact_orders: DataFrame, created_at: Column) -> DataFrame:
-    """One row per source item line of a kept order."""
+def build_item_lines(items: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame,
+                     fact_orders: DataFrame, created_at: Column) -> DataFrame:
+    """One row per source item line of a kept order, without a key of its own."""
     lines = source_item_lines(items).select(
         "order_id", "merchant_id", "product_id", "shipping_limit_date", "price", "freight_value")
     rows = lines.join(_order_context(fact_orders), "order_id", "inner")
@@ -262,13 +261,12 @@ def build_fact_order_items_source_grain(items: DataFrame, dim_merchant: DataFram
         "line_total_value": F.col("price"),
         "created_at": created_at,
     }).withColumn("shipping_limit_date_key", date_key("shipping_limit_date"))
-    return sequence_keys(shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:], *SOURCE_ITEM_IDS),
-                         "fact_order_item_key")
+    return shaped.select(*FACT_ORDER_ITEMS_COLUMNS[1:], *SOURCE_ITEM_IDS)
 
 
-def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: DataFrame,
-                                     fact_orders: DataFrame, created_at: Column) -> DataFrame:
-    """One row per source payment of a kept order."""
+def build_payment_lines(payments: DataFrame, dim_payment_type: DataFrame,
+                        fact_orders: DataFrame, created_at: Column) -> DataFrame:
+    """One row per source payment of a kept order, without a key of its own."""
     rows = source_payments(payments).select(
         "order_id", F.coalesce("payment_type", F.lit("unknown")).alias("payment_type"),
         "payment_installments", "payment_value")
@@ -279,32 +277,7 @@ def build_fact_payments_source_grain(payments: DataFrame, dim_payment_type: Data
         "payment_sequential": F.lit(1).cast("int"),
         "created_at": created_at,
     })
-    return sequence_keys(shaped.select(*FACT_PAYMENTS_COLUMNS[1:], *SOURCE_PAYMENT_IDS),
-                         "fact_payment_key")
-
-
-_SHARED: dict[tuple, "StarSchema"] = {}
-
-
-def source_fingerprint(raw_dir: str, fmt: str = "parquet") -> tuple | None:
-    """(file, size, mtime) of every raw dataset file of a local source."""
-    if "://" in raw_dir and not raw_dir.startswith("file://"):
-        return None
-    root = raw_dir[len("file://"):] if raw_dir.startswith("file://") else raw_dir
-    entries = []
-    for name in RAW_DATASETS:
-        path = os.path.join(root, f"{name}.{fmt}")
-        if os.path.isfile(path):
-            st = os.stat(path)
-            entries.append((path, st.st_size, st.st_mtime_ns))
-        elif os.path.isdir(path):
-            for folder, _, files in os.walk(path):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(folder, f))
-                    entries.append((os.path.join(folder, f), st.st_size, st.st_mtime_ns))
-        else:
-            return None
-    return tuple(entries)
+    return shaped.select(*FACT_PAYMENTS_COLUMNS[1:], *SOURCE_PAYMENT_IDS)
 
 
 class StarSchema:
@@ -343,24 +316,6 @@ class StarSchema:
             stage_transactions=True,
         )
 
-    @classmethod
-    def shared(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> "StarSchema":
-        """The star schema of a raw source, built once per application.
-
-        Reports over the same source then reuse its materialized tables. The
-        reuse is keyed by the size and modification time of every raw file, so
-        changed inputs give a fresh build; sources that cannot be listed
-        locally are always rebuilt.
-        """
-        fingerprint = source_fingerprint(raw_dir, fmt)
-        if fingerprint is None:
-            return cls.from_raw(spark, raw_dir, fmt)
-        key = (spark.sparkContext.applicationId, raw_dir, fmt, fingerprint)
-        schema = _SHARED.get(key)
-        if schema is None:
-            schema = _SHARED[key] = cls.from_raw(spark, raw_dir, fmt)
-        return schema
-
     @cached_property
     def transactions(self) -> DataFrame:
         # Five builders read the transactions; stage them once.
@@ -420,23 +375,27 @@ class StarSchema:
                                               self._source("payments"))
 
     @cached_property
-    def fact_order_items_source_grain(self) -> DataFrame:
-        return self.fact_order_items_source_grain_wide.select(*FACT_ORDER_ITEMS_COLUMNS)
+    def item_lines(self) -> DataFrame:
+        """Source item lines of kept orders; numbering them takes a further
+        pass over the table, which only the stored fact needs."""
+        return build_item_lines(self._source("items"), self.dim_merchant, self.dim_product,
+                                self.fact_orders, self.created_at)
 
     @cached_property
-    def fact_order_items_source_grain_wide(self) -> DataFrame:
-        return build_fact_order_items_source_grain(self._source("items"), self.dim_merchant,
-                                                   self.dim_product, self.fact_orders,
-                                                   self.created_at)
+    def payment_lines(self) -> DataFrame:
+        """Source payments of kept orders, not numbered either."""
+        return build_payment_lines(self._source("payments"), self.dim_payment_type,
+                                   self.fact_orders, self.created_at)
 
     @cached_property
-    def fact_payments_source_grain(self) -> DataFrame:
-        return self.fact_payments_source_grain_wide.select(*FACT_PAYMENTS_COLUMNS)
+    def fact_order_items_source_grain(self) -> DataFrame:
+        return sequence_keys(self.item_lines.select(*FACT_ORDER_ITEMS_COLUMNS[1:]),
+                             "fact_order_item_key").select(*FACT_ORDER_ITEMS_COLUMNS)
 
     @cached_property
-    def fact_payments_source_grain_wide(self) -> DataFrame:
-        return build_fact_payments_source_grain(self._source("payments"), self.dim_payment_type,
-                                                self.fact_orders, self.created_at)
+    def fact_payments_source_grain(self) -> DataFrame:
+        return sequence_keys(self.payment_lines.select(*FACT_PAYMENTS_COLUMNS[1:]),
+                             "fact_payment_key").select(*FACT_PAYMENTS_COLUMNS)
 
     def tables(self, grain: str = "joined") -> dict[str, DataFrame]:
         """The eight warehouse tables, dimensions first, at the given grain."""
@@ -458,47 +417,47 @@ class StarSchema:
 # Jobs over a raw folder.
 
 def dim_customer_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).dim_customer
+    return StarSchema.from_raw(spark, raw_dir).dim_customer
 
 
 def dim_merchant_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).dim_merchant
+    return StarSchema.from_raw(spark, raw_dir).dim_merchant
 
 
 def dim_product_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).dim_product
+    return StarSchema.from_raw(spark, raw_dir).dim_product
 
 
 def dim_payment_type_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).dim_payment_type
+    return StarSchema.from_raw(spark, raw_dir).dim_payment_type
 
 
 def dim_date_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).dim_date
+    return StarSchema.from_raw(spark, raw_dir).dim_date
 
 
 def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_orders
+    return StarSchema.from_raw(spark, raw_dir).fact_orders
 
 
 def fact_order_items_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_order_items
+    return StarSchema.from_raw(spark, raw_dir).fact_order_items
 
 
 def fact_payments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_payments
+    return StarSchema.from_raw(spark, raw_dir).fact_payments
 
 
 def fact_orders_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_orders_source_grain
+    return StarSchema.from_raw(spark, raw_dir).fact_orders_source_grain
 
 
 def fact_order_items_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_order_items_source_grain
+    return StarSchema.from_raw(spark, raw_dir).fact_order_items_source_grain
 
 
 def fact_payments_source_grain_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return StarSchema.shared(spark, raw_dir).fact_payments_source_grain
+    return StarSchema.from_raw(spark, raw_dir).fact_payments_source_grain
 
 
 # The same tables in DuckDB SQL over the raw tables. Detail-fact keys and
