@@ -7,6 +7,8 @@ import re
 import string
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.conftest import prose
 from tillroll.llm import near_dedup
 
@@ -68,6 +70,29 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
 
 
+def test_blocks_of_short_texts_have_few_members(spark, monkeypatch):
+    compare = near_dedup.similar
+
+    def limited(table):
+        assert table.num_rows <= 60
+        return compare(table)
+
+    monkeypatch.setattr(near_dedup, "LIST_MEMBERS", 30)
+    monkeypatch.setattr(near_dedup, "similar", limited)
+    words = prose(5, 60).split()
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(300)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
+
+
+def test_short_texts_from_one_template_are_no_candidates(spark):
+    # Messages made up for this test.
+    rows = [(i, f"your order has been sent today by a{i} b{i} c{i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = docs.select(F.col("doc_id").alias("first"), near_dedup.sketch("text").alias("s")).select("first", "s.*")
+    assert near_dedup.candidate_links(classes).count() == 0
+    assert found(docs) == plain(rows)
+
+
 def test_odd_rows(spark, odd_documents, odd_rows, no_documents):
     assert found(odd_documents) == plain(odd_rows)
     assert near_dedup.group_near_duplicates(no_documents).count() == 0

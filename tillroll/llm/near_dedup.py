@@ -97,7 +97,9 @@ def common_values(values: np.ndarray, row: np.ndarray, rows: int, chunk: int = 4
 
 
 def maybe_similar(table: pa.Table) -> pa.Table:
-    """Members of one list that sketches can't tell apart, as stars."""
+    """Members of one list that sketches can't tell apart, as stars.
+
+    Sketches that hold the whole of both sets decide exactly."""
     values, row = flat(table["sketch"])
     values, members = values.view(np.uint64), table.num_rows
     complete = table["shingles"].to_numpy() <= KEPT
@@ -107,8 +109,9 @@ def maybe_similar(table: pa.Table) -> pa.Table:
     common = common_values(values, row, members)
     union = below + below.T - common
     share = PERCENT / 100
-    found = common / union >= share - SLACK * np.sqrt(share * (1 - share) / union)
-    return stars(table, found)
+    estimated = common / union >= share - SLACK * np.sqrt(share * (1 - share) / union)
+    exact = 100 * common >= PERCENT * union
+    return stars(table, np.where(complete[:, None] & complete, exact, estimated))
 
 
 def stars(table: pa.Table, found: np.ndarray) -> pa.Table:
@@ -136,8 +139,10 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     # Of `size` values, similar texts share `least` or more, so they also share
     # one of the `size - least + 1` rarest; values that only one text has are
     # the rarest of all and need no list.
+    # The number is exact where no similar text is too long for its sketch.
     size, share = F.size("sketch"), PERCENT / 100
-    least = F.greatest(F.floor(size * share - SLACK * F.sqrt(size * share * (1 - share))), F.lit(1))
+    least = F.when(100 * size <= PERCENT * KEPT, F.ceil(PERCENT * size / 100)).otherwise(
+        F.greatest(F.floor(size * share - SLACK * F.sqrt(size * share * (1 - share))), F.lit(1)))
     rarest = (values.join(often, "value").groupBy("first", "digest")
               .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("shared")))
     lists = (classes.join(rarest, ["first", "digest"])
@@ -161,7 +166,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(candidate_links(classes))
     members = (docs.select("doc_id", "text").join(groups.hint("merge"), F.col("doc_id") == F.col("node"))
                .select(F.col("component").alias("group"), F.col("doc_id").alias("first"), "text"))
-    links = (in_blocks(members, "group", "first", F.octet_length("text") / SHINGLE, GROUP_SHINGLES)
+    # Every two members take room too, however short they are.
+    weight = F.greatest(F.octet_length("text") / SHINGLE, F.lit(GROUP_SHINGLES / LIST_MEMBERS))
+    links = (in_blocks(members, "group", "first", weight, GROUP_SHINGLES)
              .groupBy("group", "low", "high").applyInArrow(similar, "src long, dst long"))
     found = connected_components(links)
     decided = (sketched.drop("sketch").distinct().join(classes.drop("sketch"), key, "left")
