@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_toxic_texts_and_their_passages(spark, odd_documents, odd_rows, no_docum
     assert {r.s.score for r in odd_documents.select(toxicity.score(spark, F.col("text"), empty).alias("s")).collect()} == {0.0}
 
 
+def test_every_segment_counts():
+    model, words = toxicity.Model({}), 5000
+
+    def chance(*excess: float) -> float:
+        return model.chance(words, [e + math.log(words) for e in excess])
+
+    assert chance(*[1.0] * 15) < toxicity.SIGNIFICANCE < chance(*[1.0] * 3)
+    assert chance(*[-0.5] * 30) < toxicity.SIGNIFICANCE
+    assert chance(0.5, *[-3.0] * 15) > 0.1  # as many as clean texts of this length have
+
+
 def test_segments_are_the_best_ones():
     found = toxicity.maximal_segments([0, 1, 10, 12], [1.0, 2.0, 3.0, 2.0])
     assert [(a, b) for a, b, _ in found] == [(0, 2), (10, 13)]

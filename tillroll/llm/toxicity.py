@@ -8,8 +8,8 @@ different word before it, so copies of a document add no evidence. A linear scan
 in which unknown words cost a little, finds all maximal-scoring segments.
 
 Scores of chance segments follow an extreme-value law in the length of the
-text (Karlin and Altschul, 1990), fitted to clean training documents. The
-segments of a text are summed up into one chance probability by that law;
+text (Karlin and Altschul, 1990), fitted to clean training documents. By that
+law all segments of a text, through their sum and their number, give one chance probability;
 a text scores 0.7 where the probability equals `SIGNIFICANCE`, more below it.
 
 Null texts, texts without words and texts scored by a model that had no toxic
@@ -46,8 +46,6 @@ CAUTION = 2.0
 #: count as evidence.
 GAP, EVIDENCE = 0.7, 1.0
 SIGNIFICANCE, THRESHOLD = 0.002, 0.7
-#: Segments whose scores are summed up at most, best first.
-JOINED = 6
 REMEMBERED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -84,14 +82,17 @@ class Model:
 
     def chance(self, words: int, scores: list[float]) -> float:
         """Probability that clean text of this length has segments with these scores."""
-        best = sorted(scores, reverse=True)[:JOINED]
-        total, chance = 0.0, 1.0
-        for r, s in enumerate(best, 1):
-            total += max(self.rate * s - math.log(self.scale * max(words, 1)), 0.0)
-            if total > 0:  # each segment more halves what its number is worth
-                logs = r * math.log(2) - total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r)
-                chance = min(chance, -math.expm1(-math.exp(min(logs, 1.0))))
-        return chance
+        total, least = 0.0, 1.0
+        for r, s in enumerate(sorted(scores, reverse=True), 1):
+            excess = self.rate * s - math.log(self.scale * max(words, 1))
+            if excess > 0:  # each segment more halves what its number is worth
+                total += excess
+                far = max(total, r - 1)  # the law of sums only holds from there on
+                logs = r * math.log(2) - far + (r - 1) * math.log(far) - math.lgamma(r + 1) - math.lgamma(r)
+                least = min(least, logs)
+            if (expected := math.exp(-excess)) < r:  # Chernoff's bound for r segments as good as this one
+                least = min(least, math.log(r * (r + 1)) + r - expected - r * (excess + math.log(r)))
+        return -math.expm1(-math.exp(least)) if scores else 1.0
 
 
 def maximal_segments(places: list[int], weights: list[float]) -> list[tuple[int, int, float]]:
