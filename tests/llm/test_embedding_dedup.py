@@ -49,6 +49,17 @@ def test_dense_groups_are_compared_in_blocks(spark, monkeypatch):
     assert result(found) == plain(rows)
 
 
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 100)
+    long = groups(3, 400)
+    short = [(i + 1000, v[:8]) for i, v in groups(4, 240)]
+    expected = plain(long) | plain(short)
+    found = result(embedding_dedup.link_vectors(spark.createDataFrame(long + short, "vec_id long, embedding array<float>")))
+    for part in (long, short):
+        assert all(found[i][0] <= expected[i][0] for i, _ in part)
+        assert sum(found[i][0] for i, _ in part) >= 0.99 * sum(expected[i][0] for i, _ in part) > 0
+
+
 def test_odd_vectors(spark):
     good = [(5, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (9, [0.0, 1.0])]
     odd = [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [float("nan"), 1.0]), (24, [float("inf"), 1.0]),

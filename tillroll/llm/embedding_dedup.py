@@ -7,9 +7,10 @@ up over the trees without listing pairs, and a leaf reports only a star per
 group of linked vectors. Equal vectors are compared as one. Leaves that dense
 groups overfill are compared in blocks.
 
-Vectors that are null or zero, that hold null or non-finite values, whose
-length isn't the commonest one, or that have no id link with nothing. An id
-with several vectors joins their groups; repeated rows are one vector.
+Vectors of each length have a forest of their own, as only vectors of equal
+length can be compared. Vectors that are null or zero, that hold null or
+non-finite values, or that have no id link with nothing. An id with several
+vectors joins their groups; repeated rows are one vector.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,15 @@ def linked(leaf: int, block: np.ndarray, vectors: np.ndarray, leaves: np.ndarray
     return found & (held @ held.T == 0)
 
 
+def fit_forest(classes: DataFrame, length: int, count: int) -> Forest:
+    """A forest for the `count` vectors of this length."""
+    sample = []
+    if count > LEAF:  # fewer are one leaf
+        share = F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < SAMPLE / count * (1 << 20)
+        sample = classes.where((F.size("embedding") == length) & share).select("embedding").toPandas()["embedding"]
+    return Forest.fit(matrix(pa.array(sample)) if len(sample) else np.zeros((1, length)), count)
+
+
 def link_vectors(vectors: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`vectors` (vec_id, embedding, ...) with n_links, component_id and kept."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -106,26 +117,25 @@ def link_vectors(vectors: DataFrame, least: float = SIMILARITY) -> DataFrame:
         vectors.where(usable).select("vec_id", "embedding").distinct()
         .groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("class", F.xxhash64("first", "embedding")), "vector-classes")
-    length = classes.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
+    lengths = classes.groupBy(F.size("embedding")).count().collect()
+    if not lengths:
         return vectors.select("*", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    alike = classes.where(F.size("embedding") == length.n)
-    share = F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < SAMPLE / length["count"] * (1 << 20)
-    sample = alike.where(share).select("embedding").toPandas()["embedding"]
-    forest = vectors.sparkSession.sparkContext.broadcast(
-        Forest.fit(matrix(pa.array(sample)) if len(sample) else np.zeros((1, length.n)), length["count"]))
+    forests = vectors.sparkSession.sparkContext.broadcast({n: fit_forest(classes, n, count) for n, count in lengths})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                row, leaf = forest.value.leaves(matrix(batch["embedding"]))
-                starts = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-                yield batch.append_column("leaves", pa.ListArray.from_arrays(starts, pa.array(leaf)))
+            sizes = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                alike = batch.filter(pa.array(sizes == size))
+                row, leaf = forests.value[size].leaves(matrix(alike["embedding"]))
+                starts = np.searchsorted(row, np.arange(alike.num_rows + 1)).astype(np.int32)
+                yield alike.append_column("leaves", pa.ListArray.from_arrays(starts, pa.array(leaf)))
 
     placed = materialize(
-        alike.withColumn("embedding", F.col("embedding").cast("array<double>")).mapInArrow(
+        classes.withColumn("embedding", F.col("embedding").cast("array<double>")).mapInArrow(
             place, "embedding array<double>, first long, copies long, class long, leaves array<long>"), "placed-vectors")
-    members = in_blocks(placed.withColumn("leaf", F.explode("leaves")), "leaf", "class", F.lit(1), 4 * LEAF)
+    members = placed.withColumn("leaf", F.explode("leaves")).withColumn("group", F.struct(F.size("embedding").alias("length"), "leaf"))
+    members = in_blocks(members, "group", "class", F.lit(1), 4 * LEAF)
 
     def compare(members: pa.Table) -> pa.Table:
         found = linked(members["leaf"][0].as_py(), members["block"].to_numpy(), matrix(members["embedding"]),
@@ -134,7 +144,7 @@ def link_vectors(vectors: DataFrame, least: float = SIMILARITY) -> DataFrame:
         return pa.table({"class": members["class"], "first": members["first"],
                          "links": found @ members["copies"].to_numpy(), "root": members["first"].to_numpy()[root]})
 
-    found = materialize(members.groupBy("leaf", "low", "high").applyInArrow(
+    found = materialize(members.groupBy("group", "low", "high").applyInArrow(
         compare, "class long, first long, links long, root long").where("links > 0"), "vector-links")
     groups = connected_components(found, "first", "root")
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
