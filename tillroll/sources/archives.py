@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 # them by value so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CHUNK_ROWS = 10_000  # rows handed to Spark at once
 MEMBER_SCHEMA = "archive string, member string, row_count bigint, column_count int"
 
 
@@ -32,13 +34,14 @@ def _archives(spark: SparkSession, archive_glob: str) -> DataFrame:
             .select(F.col("path").alias("archive"), "content"))
 
 
-def _records(data: bytes) -> Iterator[list[str]]:
+def _records(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[list[str]]:
     """CSV records of a UTF-8 member: quoted newlines stay inside a field,
-    doubled quotes unescape, blank lines are skipped."""
-    text = data.decode("utf-8-sig")
-    for record in csv.reader(io.StringIO(text, newline="")):
-        if record:
-            yield record
+    doubled quotes unescape, blank lines are skipped. The member is unpacked
+    as it is read, so it never lies in memory as a whole."""
+    with archive.open(info) as member, io.TextIOWrapper(member, encoding="utf-8-sig", newline="") as text:
+        for record in csv.reader(text):
+            if record:
+                yield record
 
 
 def _member_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +52,7 @@ def _member_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    records = _records(zf.read(info))
+                    records = _records(zf, info)
                     header = next(records, [])
                     rows = sum(1 for _ in records)
                     out.append((archive, info.filename, rows, len(header)))
@@ -75,11 +78,12 @@ def member_table(spark: SparkSession, archive_glob: str, member: str,
                     for info in zf.infolist():
                         if info.filename.rsplit("/", 1)[-1] != member:
                             continue
-                        records = _records(zf.read(info))
+                        records = _records(zf, info)
                         header = [h.strip().lower() for h in next(records, [])]
                         index = {h: i for i, h in enumerate(header)}
-                        rows = [[r[index[c]] if c in index and index[c] < len(r) else None
-                                 for c in columns] for r in records]
-                        yield pd.DataFrame(rows, columns=columns, dtype=object)
+                        rows = ([r[index[c]] if c in index and index[c] < len(r) else None
+                                 for c in columns] for r in records)
+                        while chunk := list(itertools.islice(rows, CHUNK_ROWS)):
+                            yield pd.DataFrame(chunk, columns=columns, dtype=object)
 
     return _archives(spark, archive_glob).mapInPandas(parse, schema)
