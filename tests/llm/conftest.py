@@ -8,7 +8,7 @@ import pytest
 
 ODD_TEXTS = [
     None, "", " ", "\n", "\n\n \t", "a", "Ärger über Ölpreise", "x\x1cy\x85z w v", "don't  stop\r\n\r\nnow",
-    "日本語のテキスト 日本語のテキスト", "🙂🙂 🙂", "<|endoftext|> in text<|endoftext|>", "1234567 89\t\t10", "word " * 3000, "y" * 5000,
+    "日本語のテキスト 日本語のテキスト", "🙂🙂 🙂", "𞤀𞤣𞤤𞤢𞤥 𐀀𐀁", "<|endoftext|> in text<|endoftext|>", "1234567 89\t\t10", "word " * 3000, "y" * 5000,
 ]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS, prose
-from tillroll.llm import repetition, text_encoding, token_counts
+from tillroll.llm import packing, repetition, text_encoding, token_counts
 from tillroll.llm.corpus import tokenizer_path
 from tillroll.llm.suffixes import SuffixArray
 from tillroll.llm.words import split_words
@@ -52,6 +52,20 @@ def test_blocks_of_long_texts_change_no_id():
     assert text_encoding.encode_text(codec, text).tolist() == codec.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000", "\t \r\n"])
+@pytest.mark.parametrize("around", [("", ""), ("a", ""), ("", "b c"), ("don't", "12 x")])
+def test_long_white_space(blank, around):
+    codec = text_encoding.encoding(open(tokenizer_path("byte_bpe_50k.tiktoken"), "rb").read())
+    memory = packing.TokenMemory(open(tokenizer_path("byte_bpe_50k.json"), "rb").read())
+    short, long = (around[0] + blank * n + around[1] for n in (12_000, 2_000_000 // len(blank)))
+    for text in (short, short + short):
+        assert text_encoding.encode_text(codec, text).tolist() == codec.encode_ordinary(text)
+        assert memory.encode(text) == text_encoding.encode_text(codec, text).tobytes()
+    ids = text_encoding.encode_text(codec, long)
+    assert codec.decode_bytes(ids.tolist()).decode() == long
+    assert memory.encode(long) == ids.tobytes()
+
+
 def test_words_of_a_batch():
     texts = [t for t in TEXTS if t is None or len(t) < 9000]
     found = []

@@ -13,6 +13,7 @@ alphabetical order. Repeated rows are predicted one by one.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +34,9 @@ UNKNOWN = "und"
 
 
 def symbol_table() -> np.ndarray:
-    """Symbol of each code point of the basic plane; 0 if it is no letter."""
-    table = np.zeros(65536, np.int32)
-    for code in range(65536):
+    """Symbol of each code point; 0 if it is no letter."""
+    table = np.zeros(sys.maxunicode + 1, np.int32)
+    for code in range(len(table)):
         if chr(code).isalpha():
             lower = ord(chr(code).lower()[0])
             table[code] = lower - 96 if lower < 128 else 27 + lower * 40503 % (SYMBOLS - 27)
@@ -62,7 +63,7 @@ class Encoder:
     def grams(self, text: str) -> np.ndarray:
         """Codes of a text's n-grams that hold a letter."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-        symbols = self.symbols[np.where(points < 65536, points, 0)]
+        symbols = self.symbols[points]
         if not symbols.any():
             return np.empty(0, np.int32)
         between = symbols == 0  # one gap between words, however long

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType
 
 from tillroll.llm.corpus import SAFE_BOUNDARY, documents, read_file, tokenizer_path
 from tillroll.llm.hilbert import hilbert_keys
-from tillroll.llm.text_encoding import PATTERN
+from tillroll.llm.text_encoding import PATTERN, block_ids
 from tillroll.llm.token_counts import byte_symbols
 from tillroll.llm.words import split_words
 
@@ -71,7 +71,7 @@ class TokenMemory(dict):
         self.split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.codec.encode_ordinary(piece), "<u4").tobytes()
+        ids = np.array(block_ids(self.codec, piece), "<u4").tobytes()
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()

@@ -3,6 +3,8 @@
 The tiktoken library does both, from a local rank file. Long texts are first
 cut at safe boundaries, which keeps its pattern matching and merging short
 and changes no id. Decoding joins raw token bytes, so it restores any text.
+Its pattern matching fails on very long runs of white space, so these are
+taken out first and encoded as the single pieces that the pattern would give.
 
 Null texts encode as empty, repeated rows are encoded one by one, and columns
 other than the text are never read.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from tillroll.llm.corpus import blocks, documents, read_file, tokenizer_path
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters encoded in one call at least, where a text has that many.
 BLOCK_CHARS = 50_000
+LONG_BLANK = regex.compile(r"\p{White_Space}{10000,}")
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -34,9 +38,20 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
         base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def block_ids(codec: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text whose length is no concern, white space aside."""
+    ids, start = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= 10_000 else ():
+        # The last blank of a run in front of something visible belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        ids += codec.encode_ordinary(text[start:run.start()])
+        ids += codec._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + codec.encode_ordinary(text[start:])
+
+
 def encode_text(codec: tiktoken.Encoding, text: str) -> np.ndarray:
-    return np.array([i for block in blocks(text, BLOCK_CHARS)
-                     for i in codec.encode_ordinary(block)], dtype="<u4")
+    return np.array([i for block in blocks(text, BLOCK_CHARS) for i in block_ids(codec, block)], dtype="<u4")
 
 
 def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
