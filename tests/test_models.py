@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.temporal import iso_weekday, parse_timestamp
@@ -40,6 +41,28 @@ def test_delivery_times_beat_the_mean(raw, star):
 
 
 def test_low_scores_are_ranked_better_than_by_chance(spark, sf_medium):
+    counted = Observation()  # a listener, as any earlier query may have left one in the session
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get["n"] == 3
     found = models.review_low_score_model_job(spark, sf_medium)
     assert found.select("order_id").distinct().count() == found.count() > 0
     assert found.first().holdout_auc > 0.55
+
+
+def test_forecast_starts_after_the_last_full_week(star):
+    bought = F.col("order_purchase_timestamp")
+
+    class Shop:
+        """Lines of one category: one a week from Monday 2021-01-04 on, five in the week begun last."""
+        item_lines = star.dim_product.sparkSession.sql("""
+            SELECT 'o' AS order_id, 1L AS product_key, explode(sequence(
+                TIMESTAMP_NTZ '2021-01-04 10:00:00', TIMESTAMP_NTZ '2021-03-01 10:00:00', INTERVAL 7 DAYS))
+                AS order_purchase_timestamp
+            UNION ALL SELECT 'o', 1L, TIMESTAMP_NTZ '2021-03-02 09:00:00' FROM range(4)""")
+        dim_product = item_lines.sparkSession.sql("SELECT 1L AS product_key, 'Toys' AS product_category_name")
+
+    found = models.category_demand_forecast(Shop, horizon=2).orderBy("week_start").collect()
+    assert [str(r.week_start) for r in found] == ["2021-03-08", "2021-03-15"]
+    assert all(abs(r.forecast_lines - 1) < 1e-6 and r.weeks_fitted == 8 for r in found)
+    Shop.item_lines = Shop.item_lines.where(bought.isNull())
+    assert models.category_demand_forecast(Shop).count() == 0

@@ -8,7 +8,9 @@ Every model scores the whole population it was built for.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import datetime as dt
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -23,7 +25,7 @@ from tillroll.functions.text import strip
 from tillroll.operators.cleaning import distinct_rows
 from tillroll.plans.geography import haversine_km, zip_centroids
 from tillroll.plans.warehouse import StarSchema
-from tillroll.session import materialize
+from tillroll.session import materialize, scratch_path
 from tillroll.sources.raw import RawSource
 
 SEED = 42
@@ -37,6 +39,17 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held_out), rows.where(held_out)
 
 
+def fit(stages: list, rows: DataFrame) -> PipelineModel:
+    """The stages fitted on `rows`, read back from the shared folder.
+
+    A model just fitted keeps its training summary and with it the session,
+    which Spark can't send to executors once the session has listeners.
+    """
+    path = scratch_path(rows.sparkSession, "model")
+    Pipeline(stages=stages).fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 def product_sizes(products: DataFrame) -> DataFrame:
     """Weight in kg and volume in litres per stripped product id."""
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
@@ -132,8 +145,8 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame, products: DataFram
     categorical = ["lifecycle_status", "customer_state"]
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _split(labelled)
-    model = Pipeline(stages=_encoder(categorical, numeric) + [
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)]).fit(train)
+    model = fit(_encoder(categorical, numeric) + [
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)], train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     scored = model.transform(feats)
     return scored.select(
@@ -156,9 +169,9 @@ def delivery_time_model(s: StarSchema, products: DataFrame, centroids: DataFrame
     categorical = ["customer_state"]
     delivered = feats.where((F.col("lifecycle_status") == "delivered") & F.col("delivery_days").isNotNull())
     train, test = _split(delivered)
-    model = Pipeline(stages=_encoder(categorical, numeric) + [
+    model = fit(_encoder(categorical, numeric) + [
         GBTRegressor(labelCol="delivery_days", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1,
-                     minInstancesPerNode=50, seed=SEED)]).fit(train)
+                     minInstancesPerNode=50, seed=SEED)], train)
     evaluator = RegressionEvaluator(labelCol="delivery_days", metricName="rmse")
     rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("delivery_days")).first()[0]
@@ -198,11 +211,11 @@ def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
     feats = people.join(mix, "customer_unique_id", "left").na.fill(0.0).withColumn(
         "log_monetary", F.log1p(F.greatest("monetary", F.lit(0.0))))
     inputs = ["recency_days", "frequency", "log_monetary"] + [f"share_{i}" for i in range(len(categories))]
-    model = Pipeline(stages=[
+    model = fit([
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, maxIter=100, tol=1e-4, featuresCol="features", predictionCol="segment"),
-    ]).fit(feats)
+    ], feats)
     return model.transform(feats).select(
         "customer_unique_id", F.col("segment").cast("int"), F.col("recency_days").cast("int"),
         F.col("frequency").cast("bigint"), F.col("monetary"))
@@ -215,9 +228,10 @@ def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS) -> Dat
     """Weekly item lines per category for the `horizon` weeks after the data ends.
 
     Each category's weekly series is zero-filled from its first week to the
-    last week of the data; a least-squares line over all its weeks
+    last full week of the data; a least-squares line over these weeks
     (`regr_slope` / `regr_intercept`, distributed aggregates) is extended
-    forward and floored at zero.
+    forward and floored at zero. A week in which the data ends midway is
+    neither fitted nor forecast.
     """
     lines = s.item_lines.select("order_id", "product_key", "order_purchase_timestamp").join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left").where(
@@ -226,19 +240,24 @@ def category_demand_forecast(s: StarSchema, horizon: int = HORIZON_WEEKS) -> Dat
         F.coalesce("product_category_name", F.lit("Unknown")).alias("product_category_name"),
         F.date_trunc("week", F.col("order_purchase_timestamp").cast("timestamp")).cast("date").alias("week"),
     ).agg(F.count(F.lit(1)).alias("lines"))
-    last_week = weekly.agg(F.max("week")).first()[0]
+    newest = lines.agg(F.max(F.col("order_purchase_timestamp").cast("date"))).first()[0]
+    # A Sunday completes its week; after any other day the forecast skips the rest of the week.
+    skipped = int(newest is not None and newest.weekday() < 6)
+    last_week = newest and newest - dt.timedelta(days=newest.weekday() + 7 * skipped)
+    last = F.lit(last_week).cast("date")
+    weekly = weekly.where(F.col("week") <= last)
     spans = weekly.groupBy("product_category_name").agg(F.min("week").alias("first"))
     grid = spans.select("product_category_name", F.explode(F.sequence(
-        "first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"))
+        "first", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
     filled = grid.join(weekly, ["product_category_name", "week"], "left").na.fill(0, ["lines"])
-    t = (F.datediff("week", F.lit(last_week)) / 7).cast("double")
+    t = (F.datediff("week", last) / 7).cast("double")
     fit = filled.withColumn("t", t).groupBy("product_category_name").agg(
         F.regr_slope("lines", "t").alias("slope"), F.regr_intercept("lines", "t").alias("intercept"),
         F.avg("lines").alias("mean"), F.count(F.lit(1)).alias("weeks_fitted"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1 + skipped), F.lit(horizon + skipped))).alias("h"))
     line = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h"), F.col("mean"))
     return ahead.select(
-        "product_category_name", F.date_add(F.lit(last_week), F.col("h") * 7).alias("week_start"),
+        "product_category_name", F.date_add(last, F.col("h") * 7).alias("week_start"),
         F.greatest(line, F.lit(0.0)).alias("forecast_lines"), F.col("weeks_fitted").cast("int"))
 
 
