@@ -83,7 +83,7 @@ def star(spark):
     items = staging.clean_items(raw_frame(spark, ITEMS, ORDER_ITEMS))
     payments = staging.clean_payments(raw_frame(spark, PAYMENTS, ORDER_PAYMENTS))
     tx = staging.resolve_lifecycle(staging.merge_transactions(orders, items, payments))
-    return StarSchema(customers, merchants, products, tx, items=items, payments=payments,
+    return StarSchema(customers, merchants, products, tx, orders=orders, items=items, payments=payments,
                       load_time=dt.datetime(2024, 1, 1, 12, 0, 0))
 
 
@@ -143,6 +143,16 @@ def test_fact_orders(star):
     assert star.fact_orders.select("created_at").distinct().count() == 1
 
 
+def test_joined_measures_need_no_join(spark, sf_medium):
+    loaded = StarSchema.from_raw(spark, sf_medium)
+    joined = StarSchema(loaded._customers, loaded._merchants, loaded._products, loaded.transactions,
+                        load_time=dt.datetime(2024, 1, 1))
+    for name in ("dim_payment_type", "dim_date", "fact_orders"):
+        one, two = (getattr(s, name).drop("created_at") for s in (loaded, joined))
+        assert one.count() == two.count() > 0
+        assert one.exceptAll(two).isEmpty()
+
+
 def test_detail_facts(star):
     items = star.fact_order_items
     got = sorted((r[0], r[1], r[2] if r[2] is not None else 0, r[3], r[4]) for r in items.select(

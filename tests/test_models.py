@@ -30,7 +30,7 @@ def star(raw):
         staging.clean_customers(raw["shop_customers"]), staging.clean_merchants(raw["shop_sellers"]),
         staging.clean_products(raw["shop_products"]),
         staging.resolve_lifecycle(staging.merge_transactions(staging.clean_orders(orders), items, payments)),
-        items=items, payments=payments, stage_transactions=True)
+        orders=staging.clean_orders(orders), items=items, payments=payments, stage_transactions=True)
 
 
 def test_delivery_times_beat_the_mean(raw, star):

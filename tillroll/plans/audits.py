@@ -178,11 +178,8 @@ FACT_LOOKUPS = (
 
 def unresolved_lookups(s: StarSchema) -> DataFrame:
     """Fact rows whose non-NULL natural id found no key, per key column."""
-    from tillroll.plans.warehouse import order_rollup
-
     sources = {
-        "fact_orders": order_rollup(s.transactions).select("order_id", "customer_id").join(
-            s.fact_orders.select("order_id", "customer_key"), "order_id"),
+        "fact_orders": s.keyed_orders,
         "fact_order_items": s.fact_order_items_wide,
         "fact_payments": s.fact_payments_wide,
     }

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip
-from tillroll.operators.cleaning import distinct_rows
 from tillroll.plans.warehouse import StarSchema
 from tillroll.sources.raw import RawSource
 
@@ -25,7 +24,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One centre per stripped postal prefix: mean latitude and longitude of
     its distinct points. Off-map points are kept."""
-    points = (distinct_rows(geolocation)
+    points = (geolocation
               .where(F.col("geolocation_zip_code_prefix").isNotNull()
                      & F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull())
               .select(strip("geolocation_zip_code_prefix").alias("zip_code_prefix"),

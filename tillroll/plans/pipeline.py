@@ -138,9 +138,7 @@ def profile_raw_columns(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
 
 def staging_tables(raw: RawSource) -> dict[str, DataFrame]:
     """The six staging tables of a raw source, plus the cleaned payments."""
-    orders = staging.clean_orders(raw["shop_orders"])
-    items = staging.clean_items(raw["order_items"])
-    payments = staging.clean_payments(raw["order_payments"])
+    orders, items, payments = staging.order_tables(raw)
     return {
         "customers_clean": staging.clean_customers(raw["shop_customers"]),
         "merchants_clean": staging.clean_merchants(raw["shop_sellers"]),

@@ -119,22 +119,30 @@ def lifecycle_status(order_status: str = "order_status",
             .otherwise("pending"))
 
 
+def classify_orders(rows: DataFrame, timestamps: tuple[str, ...] = ORDER_TIMESTAMPS) -> DataFrame:
+    """Classify the lifecycle from the unparsed text, then parse the timestamps."""
+    return rows.withColumn("lifecycle_status", lifecycle_status()).withColumns(
+        {c: parse_timestamp(c) for c in timestamps})
+
+
 def resolve_lifecycle(transactions: DataFrame) -> DataFrame:
-    """Keep complete rows, fill the payment type, classify the lifecycle from
-    the unparsed text, then parse the six timestamps."""
+    """Keep complete rows, fill the payment type, classify and parse them."""
     kept = drop_incomplete(transactions, ["merchant_id", "product_id", "price", "payment_value"])
-    classified = kept.withColumns({
-        "payment_type": fill_missing("payment_type", "unknown"),
-        "lifecycle_status": lifecycle_status(),
-    })
-    return classified.withColumns({c: parse_timestamp(c) for c in TRANSACTION_TIMESTAMPS})
+    return classify_orders(kept.withColumn("payment_type", fill_missing("payment_type", "unknown")),
+                           TRANSACTION_TIMESTAMPS)
+
+
+def order_tables(raw: RawSource) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned orders, item lines and payments, dealt out by order id first, so
+    that removing repeats and joining or grouping by order need no other shuffle."""
+    return (clean_orders(raw["shop_orders"].repartition("order_id")),
+            clean_items(raw["order_items"].repartition("order_id")),
+            clean_payments(raw["order_payments"].repartition("order_id")))
 
 
 def staging_transactions(raw: RawSource) -> DataFrame:
     """The staging transactions of one raw source."""
-    return resolve_lifecycle(merge_transactions(
-        clean_orders(raw["shop_orders"]), clean_items(raw["order_items"]),
-        clean_payments(raw["order_payments"])))
+    return resolve_lifecycle(merge_transactions(*order_tables(raw)))
 
 
 # Jobs over a raw folder.
@@ -164,9 +172,7 @@ def clean_payments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def merge_transactions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawSource(spark, raw_dir)
-    return merge_transactions(clean_orders(raw["shop_orders"]), clean_items(raw["order_items"]),
-                              clean_payments(raw["order_payments"]))
+    return merge_transactions(*order_tables(RawSource(spark, raw_dir)))
 
 
 def resolve_lifecycle_job(spark: SparkSession, raw_dir: str) -> DataFrame:

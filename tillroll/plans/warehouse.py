@@ -4,7 +4,8 @@ The joined grain is the classic load: every measure comes from the
 order x item x payment transaction rows, so an order with i lines and p
 payments counts i*p rows (item_count), p times its item value and i times its
 payments. The source grain keeps the same orders and keys but takes the
-measures from the item lines and payments themselves.
+measures from the item lines and payments themselves. Given these, the order
+fact has both without joining lines with payments.
 
 Keys: dimension and order-fact keys are gap-free in natural-id order
 (`sequence_keys`); detail-fact keys are 1..N in no fixed order. Facts look up
@@ -16,7 +17,8 @@ the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.functions.temporal import calendar_columns, date_key, parse_timestamp, sql_parse_timestamp
 from tillroll.functions.text import sql_strip, sql_title_case, sql_upper_case, strip, title_case, upper_case
-from tillroll.operators.cleaning import first_non_null, first_row_per_key, nulls_last_key, stack_columns
+from tillroll.operators.cleaning import fill_missing, first_non_null, first_row_per_key, nulls_last_key, stack_columns
 from tillroll.operators.keys import lookup_key, sequence_keys
 from tillroll.plans import staging
 from tillroll.plans.staging import CLEAN_CTES, TRANSACTION_COLUMNS, TRANSACTION_TIMESTAMPS
@@ -160,12 +162,40 @@ def order_rollup(transactions: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_orders(transactions: DataFrame, dim_customer: DataFrame, created_at: Column) -> DataFrame:
-    """The order fact at the joined grain, keyed in order-id order."""
-    rolled = lookup_key(order_rollup(transactions), dim_customer, "customer_id", "customer_key")
-    shaped = rolled.withColumns(_date_keys(ORDER_DATE_KEYS)).withColumn("created_at", created_at)
-    keyed = sequence_keys(shaped.select(*FACT_ORDERS_COLUMNS[1:]), "fact_order_key", ["order_id"])
-    return keyed.select(*FACT_ORDERS_COLUMNS)
+def source_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order with a complete line and a payment: what `order_rollup`
+    gives, and the measures at the source grain in a struct.
+
+    An order with k rows, i lines and p payments has k*i*p transaction rows, so
+    the joined-grain measures are products of these counts and the sums.
+    """
+    ordering = nulls_last_key([*staging.ORDER_COLUMNS, "lifecycle_status"])
+    rows = staging.classify_orders(orders.where(F.col("order_id").isNotNull())).groupBy("order_id").agg(
+        *[first_non_null(c, ordering).alias(c) for c in ORDER_FIRST_VALUES], F.count(F.lit(1)).alias("_rows"))
+    lines = source_item_lines(items).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_distinct("product_id").cast("int").alias("distinct_product_count"),
+        F.sum("price").alias("_value"))
+    paid = source_payments(payments).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_payments"), F.sum("payment_value").alias("_paid"))
+    times = lambda total, *counts: (total * F.lit(1).cast("decimal(10,0)") * reduce(mul, map(F.col, counts)).cast(
+        "decimal(10,0)")).cast(MONEY_TYPE)
+    return rows.join(lines, "order_id").join(paid, "order_id").select(
+        "order_id", *ORDER_FIRST_VALUES,
+        (F.col("_rows") * F.col("_lines") * F.col("_payments")).cast("int").alias("item_count"), "distinct_product_count",
+        times(F.col("_value"), "_rows", "_payments").alias("total_item_value"),
+        times(F.col("_paid"), "_rows", "_lines").alias("total_payment_value"),
+        F.struct(F.col("_lines").cast("int").alias("item_count"), F.col("distinct_product_count"),
+                 F.col("_value").cast(MONEY_TYPE).alias("total_item_value"),
+                 F.col("_paid").cast(MONEY_TYPE).alias("total_payment_value")).alias("source"))
+
+
+def build_fact_orders(rolled: DataFrame, dim_customer: DataFrame, created_at: Column) -> DataFrame:
+    """The order fact of rolled-up orders, keyed in order-id order; beside its
+    own columns it keeps the buyer's id and measures at the source grain."""
+    keyed = lookup_key(rolled, dim_customer, "customer_id", "customer_key")
+    shaped = keyed.withColumns(_date_keys(ORDER_DATE_KEYS)).withColumn("created_at", created_at)
+    further = [c for c in ("customer_id", "source") if c in shaped.columns]
+    return sequence_keys(shaped.select(*FACT_ORDERS_COLUMNS[1:], *further), "fact_order_key", ["order_id"])
 
 
 def _order_context(fact_orders: DataFrame) -> DataFrame:
@@ -230,24 +260,6 @@ def source_payments(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("payment_value").isNotNull())
 
 
-def build_fact_orders_source_grain(fact_orders: DataFrame, items: DataFrame,
-                                   payments: DataFrame) -> DataFrame:
-    """The order fact with measures from the source lines and payments.
-
-    Lines and payments are aggregated per order before the join, so the join
-    is one row to one row on order_id and nothing multiplies.
-    """
-    line_measures = source_item_lines(items).groupBy("order_id").agg(
-        F.count(F.lit(1)).cast("int").alias("item_count"),
-        F.count_distinct("product_id").cast("int").alias("distinct_product_count"),
-        F.sum("price").cast(MONEY_TYPE).alias("total_item_value"))
-    payment_measures = source_payments(payments).groupBy("order_id").agg(
-        F.sum("payment_value").cast(MONEY_TYPE).alias("total_payment_value"))
-    base = fact_orders.drop(*ORDER_MEASURES)
-    joined = base.join(line_measures, "order_id", "left").join(payment_measures, "order_id", "left")
-    return joined.select(*FACT_ORDERS_COLUMNS)
-
-
 def build_item_lines(items: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame,
                      fact_orders: DataFrame, created_at: Column) -> DataFrame:
     """One row per source item line of a kept order, without a key of its own."""
@@ -289,7 +301,7 @@ class StarSchema:
     """
 
     def __init__(self, customers: DataFrame, merchants: DataFrame, products: DataFrame,
-                 transactions: DataFrame, items: DataFrame | None = None,
+                 transactions: DataFrame, orders: DataFrame | None = None, items: DataFrame | None = None,
                  payments: DataFrame | None = None, load_time: dt.datetime | None = None,
                  stage_transactions: bool = False):
         self._customers = customers
@@ -297,6 +309,7 @@ class StarSchema:
         self._products = products
         self._transactions = transactions
         self._stage = stage_transactions
+        self.orders = orders
         self.items = items
         self.payments = payments
         self.created_at = load_time_literal(load_time)
@@ -305,16 +318,13 @@ class StarSchema:
     def from_raw(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet",
                  load_time: dt.datetime | None = None) -> "StarSchema":
         raw = RawSource(spark, raw_dir, fmt)
+        orders, items, payments = staging.order_tables(raw)
         return cls(
             staging.clean_customers(raw["shop_customers"]),
             staging.clean_merchants(raw["shop_sellers"]),
             staging.clean_products(raw["shop_products"]),
-            staging.staging_transactions(raw),
-            items=staging.clean_items(raw["order_items"]),
-            payments=staging.clean_payments(raw["order_payments"]),
-            load_time=load_time,
-            stage_transactions=True,
-        )
+            staging.resolve_lifecycle(staging.merge_transactions(orders, items, payments)),
+            orders=orders, items=items, payments=payments, load_time=load_time, stage_transactions=True)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -333,17 +343,44 @@ class StarSchema:
     def dim_product(self) -> DataFrame:
         return build_dim_product(self._products)
 
+    @cached_property
+    def has_sources(self) -> bool:
+        return None not in (self.orders, self.items, self.payments)
+
+    @cached_property
+    def kept_orders(self) -> DataFrame:
+        """Ids of the orders with a complete line and a payment."""
+        if "keyed_orders" in self.__dict__:
+            return self.keyed_orders.select("order_id")
+        ids = [df.select("order_id").distinct() for df in (source_item_lines(self.items), source_payments(self.payments))]
+        return self.orders.select("order_id").distinct().join(ids[0], "order_id").join(ids[1], "order_id")
+
     @cached_property
     def dim_payment_type(self) -> DataFrame:
-        return build_dim_payment_type(self.transactions)
+        if not self.has_sources:
+            return build_dim_payment_type(self.transactions)
+        paid = source_payments(self.payments).join(self.kept_orders, "order_id", "left_semi")
+        return build_dim_payment_type(paid.select(fill_missing("payment_type", "unknown").alias("payment_type")))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.transactions)
+        if not self.has_sources:
+            return build_dim_date(self.transactions)
+        kept = self.kept_orders
+        orders = self.orders.join(kept, "order_id", "left_semi").select(*[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS])
+        lines = source_item_lines(self.items).join(kept, "order_id", "left_semi").select(
+            parse_timestamp("shipping_limit_date").alias("shipping_limit_date"))
+        return build_dim_date(orders.unionByName(lines, allowMissingColumns=True))
+
+    @cached_property
+    def keyed_orders(self) -> DataFrame:
+        rolled = (source_rollup(self.orders, self.items, self.payments) if self.has_sources
+                  else order_rollup(self.transactions))
+        return build_fact_orders(rolled, self.dim_customer, self.created_at)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return build_fact_orders(self.transactions, self.dim_customer, self.created_at)
+        return self.keyed_orders.select(*FACT_ORDERS_COLUMNS)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
@@ -371,8 +408,9 @@ class StarSchema:
 
     @cached_property
     def fact_orders_source_grain(self) -> DataFrame:
-        return build_fact_orders_source_grain(self.fact_orders, self._source("items"),
-                                              self._source("payments"))
+        for name in ("orders", "items", "payments"):
+            self._source(name)
+        return self.keyed_orders.withColumns({c: F.col(f"source.{c}") for c in ORDER_MEASURES}).select(*FACT_ORDERS_COLUMNS)
 
     @cached_property
     def item_lines(self) -> DataFrame:
