@@ -3,7 +3,7 @@
 The full load validates every raw input before writing anything, writes the
 six staging tables (with CSV exports), rebuilds the eight warehouse tables
 from the stored staging tables, checks the warehouse constraints before the
-write, and commits each layer only once all its tables are written.
+write; readers see a layer only once all its tables are written.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tillroll.plans import staging
 from tillroll.plans.audits import warehouse_constraint_check
 from tillroll.plans.warehouse import StarSchema
 from tillroll.sources.raw import RAW_DATASETS, RawSource, normalize_column_names, read_dataset
-from tillroll.sources.sinks import TableStore, new_run_id, ordered_report
+from tillroll.sources.sinks import TableStore, changed_at, conform_schema, new_run_id, ordered_report
 
 log = logging.getLogger("tillroll")
 
@@ -156,7 +156,7 @@ def build_staging(spark: SparkSession, raw_dir: str, store: TableStore,
     """Validate, clean and write the staging layer; returns rows per table.
 
     Each table is written to a new version folder with a headed CSV export;
-    the layer is committed once all six are written. Cleaned payments are
+    readers see the layer once all six are written. Cleaned payments are
     computed for the join but not stored.
     """
     validate_raw(spark, raw_dir, fmt)
@@ -166,18 +166,17 @@ def build_staging(spark: SparkSession, raw_dir: str, store: TableStore,
     for name in STAGING_TABLES:
         counts[name] = store.write("staging", name, tables[name], run_id)
         store.export_csv("staging", name, run_id)
-    store.commit("staging", run_id, counts)
-    log.info("staging committed as %s: %s", run_id, counts)
+    log.info("staging stored as %s: %s", run_id, counts)
     return ordered_report(spark, counts.items())
 
 
 def build_warehouse(spark: SparkSession, store: TableStore,
                     load_time: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the eight warehouse tables from the committed staging layer.
+    """Rebuild the eight warehouse tables from the stored staging layer.
 
     Dimensions are written before facts, and the order fact before the detail
     facts; constraints are checked before the write, and the layer is
-    committed last. Returns rows per table plus the total.
+    complete once all are written. Returns rows per table plus the total.
     """
     schema = StarSchema(
         store.read("staging", "customers_clean"), store.read("staging", "merchants_clean"),
@@ -195,9 +194,8 @@ def build_warehouse(spark: SparkSession, store: TableStore,
     counts = {}
     for name in WAREHOUSE_TABLES:
         counts[name] = store.write("warehouse", name, tables[name], run_id)
-    store.commit("warehouse", run_id, counts)
     total = sum(counts.values())
-    log.info("warehouse committed as %s: %d rows in total", run_id, total)
+    log.info("warehouse stored as %s: %d rows in total", run_id, total)
     return ordered_report(spark, [*counts.items(), (WAREHOUSE_TOTAL, total)])
 
 
@@ -230,9 +228,10 @@ def build_staging_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_warehouse_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the warehouse from the staging layer of this source, loading
-    staging first when this source has none committed yet."""
+    staging first unless it is newer than the raw files."""
     store = TableStore.for_source(spark, raw_dir)
-    if not store.has("staging"):
+    run_id = store.current_run("staging")
+    if run_id is None or changed_at(spark, store.path("staging", run_id, "customers_clean")) <= changed_at(spark, raw_dir):
         build_staging(spark, raw_dir, store)
     return build_warehouse(spark, store)
 

@@ -17,8 +17,7 @@ the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property, reduce
-from operator import mul
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,13 +176,12 @@ def source_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
         F.sum("price").alias("_value"))
     paid = source_payments(payments).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_payments"), F.sum("payment_value").alias("_paid"))
-    times = lambda total, *counts: (total * F.lit(1).cast("decimal(10,0)") * reduce(mul, map(F.col, counts)).cast(
-        "decimal(10,0)")).cast(MONEY_TYPE)
+    times = lambda total, one, two: (F.col(total) * (F.col(one) * F.col(two)).cast("decimal(10,0)")).cast(MONEY_TYPE)
     return rows.join(lines, "order_id").join(paid, "order_id").select(
         "order_id", *ORDER_FIRST_VALUES,
         (F.col("_rows") * F.col("_lines") * F.col("_payments")).cast("int").alias("item_count"), "distinct_product_count",
-        times(F.col("_value"), "_rows", "_payments").alias("total_item_value"),
-        times(F.col("_paid"), "_rows", "_lines").alias("total_payment_value"),
+        times("_value", "_rows", "_payments").alias("total_item_value"),
+        times("_paid", "_rows", "_lines").alias("total_payment_value"),
         F.struct(F.col("_lines").cast("int").alias("item_count"), F.col("distinct_product_count"),
                  F.col("_value").cast(MONEY_TYPE).alias("total_item_value"),
                  F.col("_paid").cast(MONEY_TYPE).alias("total_payment_value")).alias("source"))

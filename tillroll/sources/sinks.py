@@ -1,10 +1,9 @@
-"""Sinks: CSV exports, schema conforming and a versioned table store.
+"""Sinks: CSV exports, schema conforming and stored layers of tables.
 
-`TableStore` gives whole-table replacement without deleting anything: every
-run writes its tables to new folders, and a commit record, written last,
-names the folders that form the current layer. Readers follow the latest
-commit, so a run that stops midway leaves the previous tables in place, and
-a rerun simply commits a new, identical set.
+`TableStore` replaces whole tables without deleting anything: every run of a
+load writes a folder of its own with all tables of a layer. Readers take the
+newest run that wrote its last table to the end, so a run that stops midway
+leaves the previous tables in place.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,8 +47,29 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching `pattern` that Spark has written to the end, sorted."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When the newest file at or below `path` was changed, in epoch milliseconds."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files, newest = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True), 0
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return newest
+
+
 class TableStore:
-    """Versioned tables of named layers under one root folder."""
+    """Layers of tables under one root folder, each replaced as a whole.
+
+    A layer's last table is written last: its files make the run complete.
+    """
+
+    LAST_TABLE = {"staging": "transactions_clean", "warehouse": "fact_payments"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,55 +83,29 @@ class TableStore:
         tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:16]
         return cls(spark, f"{base}/{tag}")
 
-    def table_path(self, layer: str, name: str, run_id: str) -> str:
-        return f"{self.root}/{layer}/{name}/run={run_id}"
-
-    def export_path(self, layer: str, name: str, run_id: str) -> str:
-        return f"{self.root}/exports/{layer}/{name}/run={run_id}"
+    def path(self, layer: str, run_id: str, name: str) -> str:
+        return f"{self.root}/{layer}/{run_id}/{name}"
 
     def write(self, layer: str, name: str, df: DataFrame, run_id: str) -> int:
-        """Write one table version; returns its row count (read from the files)."""
-        path = self.table_path(layer, name, run_id)
+        """Write one table of a run; returns its row count (read from the files)."""
+        path = self.path(layer, run_id, name)
         df.write.parquet(path)
         return self.spark.read.parquet(path).count()
 
     def export_csv(self, layer: str, name: str, run_id: str) -> str:
-        path = self.export_path(layer, name, run_id)
-        write_csv(self.spark.read.parquet(self.table_path(layer, name, run_id)), path)
+        path = f"{self.root}/exports/{layer}/{run_id}/{name}"
+        write_csv(self.spark.read.parquet(self.path(layer, run_id, name)), path)
         return path
 
-    def commit(self, layer: str, run_id: str, counts: dict[str, int]) -> None:
-        """Make the tables of `run_id` the current tables of `layer`."""
-        rows = [(name, run_id, int(n)) for name, n in counts.items()]
-        record = self.spark.createDataFrame(rows, "table_name string, run_id string, row_count bigint")
-        record.coalesce(1).write.json(f"{self.root}/_commits/{layer}/run={run_id}")
-
-    def runs(self, layer: str) -> list[str]:
-        """All committed runs of `layer` in order; none if it was never committed.
-
-        Any other failure to read the commits is an error: taking it for an
-        empty layer would let the next write lose what is there.
-        """
-        path = f"{self.root}/_commits/{layer}"
-        try:
-            record = self.spark.read.schema("table_name string, run_id string, row_count bigint").json(path, mode="FAILFAST")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        found = sorted(row.run_id or "" for row in record.select("run_id").distinct().collect())
-        if not all(found):
-            raise ValueError(f"unreadable commits under {path}")
-        return found
-
     def current_run(self, layer: str) -> str | None:
-        return max(self.runs(layer), default=None)
+        complete = finished_folders(self.spark, self.path(layer, "*", self.LAST_TABLE[layer]))
+        return complete[-1].split("/")[-2] if complete else None
 
     def read(self, layer: str, name: str) -> DataFrame:
         run_id = self.current_run(layer)
         if run_id is None:
-            raise FileNotFoundError(f"no committed {layer} tables under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, name, run_id))
+            raise FileNotFoundError(f"no complete {layer} tables under {self.root}")
+        return self.spark.read.parquet(self.path(layer, run_id, name))
 
     def has(self, layer: str) -> bool:
         return self.current_run(layer) is not None
