@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import preview_rows
 from tillroll.operators.quality import null_cell, profile_columns
 from tillroll.plans import staging
 from tillroll.plans.audits import warehouse_constraint_check
-from tillroll.plans.warehouse import StarSchema
+from tillroll.plans.warehouse import WAREHOUSE_SCHEMAS, StarSchema
 from tillroll.sources.raw import RAW_DATASETS, RawSource, normalize_column_names, read_dataset
 from tillroll.sources.sinks import TableStore, changed_at, conform_schema, new_run_id, ordered_report
 
@@ -193,7 +193,7 @@ def build_warehouse(spark: SparkSession, store: TableStore,
     run_id = new_run_id()
     counts = {}
     for name in WAREHOUSE_TABLES:
-        counts[name] = store.write("warehouse", name, tables[name], run_id)
+        counts[name] = store.write("warehouse", name, conform_schema(tables[name], WAREHOUSE_SCHEMAS[name]), run_id)
     total = sum(counts.values())
     log.info("warehouse stored as %s: %d rows in total", run_id, total)
     return ordered_report(spark, [*counts.items(), (WAREHOUSE_TOTAL, total)])

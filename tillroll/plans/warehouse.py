@@ -31,6 +31,7 @@ from tillroll.plans import staging
 from tillroll.plans.staging import CLEAN_CTES, TRANSACTION_COLUMNS, TRANSACTION_TIMESTAMPS
 from tillroll.session import materialize
 from tillroll.sources.raw import ORDER_TIMESTAMPS, RawSource
+from tillroll.sources.sinks import declared_columns
 
 ORDER_DATE_KEYS = {
     "purchase_date_key": "order_purchase_timestamp",
@@ -42,20 +43,33 @@ ORDER_DATE_KEYS = {
 ORDER_FIRST_VALUES = ("customer_id", "order_status", "lifecycle_status", *ORDER_TIMESTAMPS)
 ORDER_MEASURES = ("item_count", "distinct_product_count", "total_item_value", "total_payment_value")
 
-FACT_ORDERS_COLUMNS = (
-    "fact_order_key", "order_id", "customer_key", *ORDER_DATE_KEYS, "order_status",
-    "lifecycle_status", *ORDER_TIMESTAMPS, *ORDER_MEASURES, "created_at",
-)
-FACT_ORDER_ITEMS_COLUMNS = (
-    "fact_order_item_key", "fact_order_key", "order_id", "customer_key", "merchant_key",
-    "product_key", "purchase_date_key", "shipping_limit_date_key", "order_status",
-    "order_purchase_timestamp", "shipping_limit_date", "price", "line_total_value", "created_at",
-)
-FACT_PAYMENTS_COLUMNS = (
-    "fact_payment_key", "fact_order_key", "order_id", "customer_key", "payment_type_key",
-    "purchase_date_key", "payment_sequential", "payment_value", "order_status",
-    "order_purchase_timestamp", "created_at",
-)
+# Declared columns and types of the stored tables, in order.
+ORDER_CONTEXT = "order_status string, order_purchase_timestamp timestamp_ntz"
+WAREHOUSE_SCHEMAS = {
+    "dim_customer": "customer_key bigint, customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
+                    "customer_city string, customer_state string, country string",
+    "dim_merchant": "merchant_key bigint, merchant_id string, merchant_zip_code_prefix string, merchant_city string, "
+                    "merchant_state string, country string",
+    "dim_product": "product_key bigint, product_id string, product_category_name string",
+    "dim_payment_type": "payment_type_key bigint, payment_type string",
+    "dim_date": "date_key int, full_date date, day_of_month int, month_number int, month_name string, quarter_number int, "
+                "year_number int, week_of_year int, day_of_week_number int, day_of_week_name string, is_weekend boolean",
+    "fact_orders": "fact_order_key bigint, order_id string, customer_key bigint, "
+                   + "".join(f"{k} int, " for k in ORDER_DATE_KEYS) + "order_status string, lifecycle_status string, "
+                   + "".join(f"{c} timestamp_ntz, " for c in ORDER_TIMESTAMPS)
+                   + "item_count int, distinct_product_count int, "
+                     f"total_item_value {MONEY_TYPE}, total_payment_value {MONEY_TYPE}, created_at timestamp_ntz",
+    "fact_order_items": "fact_order_item_key bigint, fact_order_key bigint, order_id string, customer_key bigint, "
+                        "merchant_key bigint, product_key bigint, purchase_date_key int, shipping_limit_date_key int, "
+                        f"{ORDER_CONTEXT}, shipping_limit_date timestamp_ntz, price {MONEY_TYPE}, "
+                        f"line_total_value {MONEY_TYPE}, created_at timestamp_ntz",
+    "fact_payments": "fact_payment_key bigint, fact_order_key bigint, order_id string, customer_key bigint, "
+                     "payment_type_key bigint, purchase_date_key int, payment_sequential int, "
+                     f"payment_value {MONEY_TYPE}, {ORDER_CONTEXT}, created_at timestamp_ntz",
+}
+FACT_ORDERS_COLUMNS, FACT_ORDER_ITEMS_COLUMNS, FACT_PAYMENTS_COLUMNS = (
+    tuple(name for name, _ in declared_columns(WAREHOUSE_SCHEMAS[t]))
+    for t in ("fact_orders", "fact_order_items", "fact_payments"))
 
 # Natural ids kept beside the keys of the detail facts ("wide" facts), for
 # audits of unresolved lookups and for reports that need the ids themselves.
@@ -73,8 +87,8 @@ def load_time_literal(load_time: dt.datetime | None = None) -> Column:
 
 # Dimensions.
 
-def build_dim_customer(customers: DataFrame) -> DataFrame:
-    """One tidied row per stripped buyer id, keyed in id order."""
+def tidy_customers(customers: DataFrame) -> DataFrame:
+    """One tidied row per stripped buyer id."""
     tidy = customers.where(F.col("customer_id").isNotNull()).select(
         strip("customer_id").alias("customer_id"),
         strip("customer_unique_id").alias("customer_unique_id"),
@@ -83,13 +97,11 @@ def build_dim_customer(customers: DataFrame) -> DataFrame:
         upper_case("customer_state").alias("customer_state"),
         title_case("country").alias("country"),
     )
-    one = first_row_per_key(tidy, ["customer_id"], [
-        "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"])
-    return sequence_keys(one, "customer_key", ["customer_id"])
+    return first_row_per_key(tidy, ["customer_id"], tidy.columns)
 
 
-def build_dim_merchant(merchants: DataFrame) -> DataFrame:
-    """One tidied row per stripped merchant id, keyed in id order."""
+def tidy_merchants(merchants: DataFrame) -> DataFrame:
+    """One tidied row per stripped merchant id."""
     tidy = merchants.where(F.col("merchant_id").isNotNull()).select(
         strip("merchant_id").alias("merchant_id"),
         "merchant_zip_code_prefix",
@@ -97,21 +109,17 @@ def build_dim_merchant(merchants: DataFrame) -> DataFrame:
         upper_case("merchant_state").alias("merchant_state"),
         title_case("country").alias("country"),
     )
-    one = first_row_per_key(tidy, ["merchant_id"], [
-        "merchant_zip_code_prefix", "merchant_city", "merchant_state"])
-    return sequence_keys(one, "merchant_key", ["merchant_id"])
+    return first_row_per_key(tidy, ["merchant_id"], tidy.columns)
 
 
-def build_dim_product(products: DataFrame) -> DataFrame:
+def tidy_products(products: DataFrame) -> DataFrame:
     """One row per stripped product id with a title-cased category."""
     tidy = products.where(F.col("product_id").isNotNull()).select(
         strip("product_id").alias("product_id"),
         F.coalesce(title_case("product_category_name"), F.lit("Unknown")).alias(
             "product_category_name"),
     )
-    one = tidy.groupBy("product_id").agg(F.min("product_category_name").alias(
-        "product_category_name"))
-    return sequence_keys(one, "product_key", ["product_id"])
+    return tidy.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))
 
 
 def tidy_payment_type(c: str | Column) -> Column:
@@ -187,13 +195,18 @@ def source_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
                  F.col("_paid").cast(MONEY_TYPE).alias("total_payment_value")).alias("source"))
 
 
-def build_fact_orders(rolled: DataFrame, dim_customer: DataFrame, created_at: Column) -> DataFrame:
-    """The order fact of rolled-up orders, keyed in order-id order; beside its
-    own columns it keeps the buyer's id and measures at the source grain."""
+def order_lines(rolled: DataFrame, dim_customer: DataFrame, created_at: Column) -> DataFrame:
+    """The order fact of rolled-up orders without its own key; beside its other
+    columns it keeps the buyer's id and any measures at the source grain."""
     keyed = lookup_key(rolled, dim_customer, "customer_id", "customer_key")
     shaped = keyed.withColumns(_date_keys(ORDER_DATE_KEYS)).withColumn("created_at", created_at)
     further = [c for c in ("customer_id", "source") if c in shaped.columns]
-    return sequence_keys(shaped.select(*FACT_ORDERS_COLUMNS[1:], *further), "fact_order_key", ["order_id"])
+    return shaped.select(*FACT_ORDERS_COLUMNS[1:], *further)
+
+
+def at_source_grain(orders: DataFrame) -> DataFrame:
+    """The order fact's measures replaced by those of its source lines and payments."""
+    return orders.withColumns({c: F.col(f"source.{c}") for c in ORDER_MEASURES})
 
 
 def _order_context(fact_orders: DataFrame) -> DataFrame:
@@ -331,15 +344,15 @@ class StarSchema:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return build_dim_customer(self._customers)
+        return sequence_keys(tidy_customers(self._customers), "customer_key", ["customer_id"])
 
     @cached_property
     def dim_merchant(self) -> DataFrame:
-        return build_dim_merchant(self._merchants)
+        return sequence_keys(tidy_merchants(self._merchants), "merchant_key", ["merchant_id"])
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self._products)
+        return sequence_keys(tidy_products(self._products), "product_key", ["product_id"])
 
     @cached_property
     def has_sources(self) -> bool:
@@ -374,7 +387,7 @@ class StarSchema:
     def keyed_orders(self) -> DataFrame:
         rolled = (source_rollup(self.orders, self.items, self.payments) if self.has_sources
                   else order_rollup(self.transactions))
-        return build_fact_orders(rolled, self.dim_customer, self.created_at)
+        return sequence_keys(order_lines(rolled, self.dim_customer, self.created_at), "fact_order_key", ["order_id"])
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -408,7 +421,7 @@ class StarSchema:
     def fact_orders_source_grain(self) -> DataFrame:
         for name in ("orders", "items", "payments"):
             self._source(name)
-        return self.keyed_orders.withColumns({c: F.col(f"source.{c}") for c in ORDER_MEASURES}).select(*FACT_ORDERS_COLUMNS)
+        return at_source_grain(self.keyed_orders).select(*FACT_ORDERS_COLUMNS)
 
     @cached_property
     def item_lines(self) -> DataFrame:

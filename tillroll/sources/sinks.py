@@ -15,7 +15,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.session import shared_dir
 
@@ -36,9 +35,14 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def declared_columns(schema: str) -> list[tuple[str, str]]:
+    """Names and types of a declared schema, 'name type, name type, ...'."""
+    return [tuple(field.split(" ", 1)) for field in schema.split(", ")]
+
+
+def conform_schema(df: DataFrame, schema: str) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in declared_columns(schema)])
 
 
 def new_run_id() -> str:
