@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY_PATTERN, parse_money, sql_parse_money
+from tillroll.functions.money import MONEY_PATTERN, MONEY_TYPE, SUM_TYPE, parse_money, sql_parse_money
 from tillroll.functions.temporal import parse_timestamp
 from tillroll.functions.text import lower_case, strip
 from tillroll.operators.quality import (
@@ -163,6 +163,40 @@ def category_translation_gaps(raw: RawSource) -> DataFrame:
         F.count(F.lit(1)).alias("products"), F.count_distinct("product_id").alias("distinct_products"))
 
 
+#: Columns that a line or a payment needs to be loaded, and its value.
+LOADED_ROWS = {"shop_orders": ((), None), "order_items": (("seller_id", "product_id", "price"), "price"),
+               "order_payments": (("payment_value",), "payment_value")}
+
+
+def load_reconciliation(raw: RawSource) -> DataFrame:
+    """What became of every raw order, line and payment: loaded, or why not.
+
+    Equal rows are counted together first. What an order has is one row per
+    order id, reduced before it is joined to the rows.
+    """
+    counted = {}
+    for table in LOADED_ROWS:
+        rows = raw[table].withColumns({c: parse_money(c) for c in MONEY_COLUMNS.get(table, ())})
+        counted[table] = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    complete = {table: reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed], F.lit(True))
+                for table, (needed, _) in LOADED_ROWS.items()}
+    has = _union([rows.where(complete[table]).select("order_id", F.lit(table).alias("has")) for table, rows in counted.items()])
+    orders = has.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.max(F.col("has") == table).alias(f"_{table}") for table in LOADED_ROWS])
+    frames = []
+    for table, (_, value) in LOADED_ROWS.items():
+        outcome = F.when(F.col("order_id").isNull(), "no_order_id").when(~complete[table], "incomplete")
+        for needed, reason in (("shop_orders", "unknown_order"), ("order_items", "no_items"), ("order_payments", "no_payment")):
+            outcome = outcome.when(~F.coalesce(f"_{needed}", F.lit(False)), reason)
+        each = F.explode(F.array(F.struct(outcome.otherwise("loaded").alias("outcome"), F.lit(1).cast("bigint").alias("n")),
+                                 F.struct(F.lit("repeat").alias("outcome"), (F.col("_n") - 1).alias("n"))))
+        worth = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(None)
+        rows = counted[table].join(orders, "order_id", "left").select(worth.cast(MONEY_TYPE).alias("value"), each.alias("r")).where("r.n > 0")
+        frames.append(rows.groupBy(F.lit(table).alias("table_name"), F.col("r.outcome").alias("outcome")).agg(
+            F.sum("r.n").alias("row_count"), F.sum(F.col("value") * F.col("r.n")).cast(SUM_TYPE).alias("value")))
+    return _union(frames)
+
+
 # (fact, key column, natural id it was looked up from)
 FACT_LOOKUPS = (
     ("fact_orders", "customer_key", "customer_id"),
@@ -263,6 +297,10 @@ def fanout_audit(s: StarSchema) -> DataFrame:
     return _union(frames)
 
 
+def load_reconciliation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_reconciliation(RawSource(spark, raw_dir))
+
+
 def raw_duplicate_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw_duplicate_report(RawSource(spark, raw_dir))
 
@@ -321,3 +359,28 @@ def _raw_duplicate_report_sql() -> str:
 
 ORPHAN_REFERENCES_SQL = _orphan_references_sql()
 RAW_DUPLICATE_REPORT_SQL = _raw_duplicate_report_sql()
+
+
+def _load_reconciliation_sql() -> str:
+    typed = {"shop_orders": "", "order_items": f" REPLACE ({sql_parse_money('price')} AS price, {sql_parse_money('freight_value')} AS freight_value)",
+             "order_payments": f" REPLACE ({sql_parse_money('payment_value')} AS payment_value)"}
+    checks = {"unknown_order": "shop_orders", "no_items": "order_items", "no_payment": "order_payments"}
+    views = [sql_raw_view(t) for t in typed]
+    views += [f"all_{t} AS (SELECT *{replace}, row_number() OVER (PARTITION BY COLUMNS(*)) AS copy FROM raw_{t})".replace(
+        "COLUMNS(*)", ", ".join(sql_parse_money(c) if c in MONEY_COLUMNS.get(t, ()) else c for c in RAW_DATASETS[t].column_names))
+        for t, replace in typed.items()]
+    parts = []
+    for table, (needed, value) in LOADED_ROWS.items():
+        missing = " OR ".join(f"{c} IS NULL" for c in needed) or "false"
+        known = " ".join(
+            f"WHEN order_id NOT IN (SELECT order_id FROM all_{t} WHERE order_id IS NOT NULL"
+            f"{''.join(f' AND {c} IS NOT NULL' for c in LOADED_ROWS[t][0])}) THEN '{reason}'" for reason, t in checks.items())
+        worth = f"coalesce(sum({value}), 0)" if value else "NULL"
+        parts.append(
+            f"SELECT '{table}' AS table_name, CASE WHEN copy > 1 THEN 'repeat' WHEN order_id IS NULL THEN 'no_order_id' "
+            f"WHEN {missing} THEN 'incomplete' {known} ELSE 'loaded' END AS outcome, count(*) AS row_count, {worth} AS value "
+            f"FROM all_{table} GROUP BY 1, 2")
+    return f"WITH {', '.join(views)}\n" + " UNION ALL ".join(parts)
+
+
+LOAD_RECONCILIATION_SQL = _load_reconciliation_sql()

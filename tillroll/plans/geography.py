@@ -1,11 +1,16 @@
-"""Postal-prefix centroids and merchant-to-buyer distances."""
+"""Postal-prefix centroids, merchant-to-buyer distances and common city names."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import unicodedata
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import strip
+from tillroll.functions.text import strip, title_case, upper_case
+from tillroll.operators.cleaning import distinct_rows
 from tillroll.plans.warehouse import StarSchema
 from tillroll.sources.raw import RawSource
 
@@ -63,6 +68,41 @@ def seller_customer_distance(s: StarSchema, centroids: DataFrame) -> DataFrame:
                           "max_distance_km")
 
 
+#: Columns that name a place, by raw table.
+PLACES = {"shop_customers": ("customer_city", "customer_state"), "shop_sellers": ("seller_city", "seller_state"),
+          "geolocation": ("geolocation_city", "geolocation_state")}
+
+
+def without_accents(text: Column) -> Column:
+    """Text without combining marks, once its letters are decomposed."""
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: "".join(
+            c for c in unicodedata.normalize("NFD", t) if not unicodedata.category(c).startswith("M")), na_action="ignore")
+
+    return plain(text)
+
+
+def harmonize_city_names(raw: RawSource) -> DataFrame:
+    """Every spelling of a city with its state's most frequent spelling of it.
+
+    Spellings that differ in accents, case or separators name the same city.
+    Rows are counted per spelling first, so only distinct names are compared.
+    """
+    names = [distinct_rows(raw[table]).groupBy(F.col(city).alias("city"), F.col(state).alias("state")).agg(
+        F.count(F.lit(1)).alias("n")) for table, (city, state) in PLACES.items()]
+    spellings = (reduce(DataFrame.unionByName, names).select(upper_case("state").alias("state"), title_case("city").alias("city"), "n")
+                 .where(F.col("city") != "").groupBy("state", "city").agg(F.sum("n").alias("row_count")))
+    key = F.trim(F.regexp_replace(F.lower(without_accents(F.col("city"))), r"[^\p{L}\p{Nd}]+", " "))
+    same = Window.partitionBy("state", "key").orderBy(F.desc("row_count"), "city")
+    return spellings.withColumn("key", key).select(
+        "state", "city", F.first("city").over(same).alias("canonical_city"), "row_count")
+
+
+def harmonize_city_names_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return harmonize_city_names(RawSource(spark, raw_dir))
+
+
 def zip_centroids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return zip_centroids(RawSource(spark, raw_dir)["geolocation"])
 

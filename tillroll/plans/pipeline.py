@@ -122,7 +122,8 @@ def explore(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Explorat
             F.lit(name).alias("dataset"), "rows", F.lit(len(fields)).cast("int").alias("columns"),
             F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells")))
         samples[name] = preview_rows(df, order_by=df.columns)
-    summary = reduce(lambda a, b: a.unionByName(b), frames).where(F.col("rows") > 0)
+    nothing = spark.createDataFrame([], "dataset string, rows bigint, columns int, null_cells bigint")
+    summary = reduce(lambda a, b: a.unionByName(b), frames, nothing).where(F.col("rows") > 0)
     return Exploration(summary, skipped, samples)
 
 
@@ -133,7 +134,8 @@ def profile_raw_columns(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
         df, _ = _try_read(spark, raw_dir, name, fmt)
         if df is not None:
             frames.append(profile_columns(df, name))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return reduce(lambda a, b: a.unionByName(b), frames, spark.createDataFrame(
+        [], "dataset string, column_name string, position int, data_type string, null_count bigint, row_count bigint"))
 
 
 def staging_tables(raw: RawSource) -> dict[str, DataFrame]:
@@ -215,7 +217,11 @@ def ingest_raw_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def explore_raw_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return explore(spark, raw_dir).summary
+    """The summary; samples of five rows per dataset go to the log."""
+    found = explore(spark, raw_dir)
+    for name, sample in found.samples.items():
+        log.info("%s begins with %s", name, [row.asDict() for row in sample.collect()])
+    return found.summary
 
 
 def profile_columns_job(spark: SparkSession, raw_dir: str) -> DataFrame:

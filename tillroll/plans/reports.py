@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import SUM_TYPE
-from tillroll.functions.temporal import full_day_name, iso_weekday, month_label, seconds_between
+from tillroll.functions.temporal import full_day_name, iso_weekday, month_label, parse_timestamp, seconds_between, sql_parse_timestamp
 from tillroll.functions.text import lower_case
 from tillroll.operators.keys import sequence_keys
+from tillroll.operators.quantiles import exact_median
 from tillroll.session import materialize
 from tillroll.plans.warehouse import StarSchema
+from tillroll.sources.raw import RawSource
 
 SECONDS_PER_DAY = 86400.0
 
@@ -455,6 +457,85 @@ ORDER_BASKET_SIZES_SQL = (
     "FROM fact_orders_source_grain GROUP BY item_count, distinct_product_count")
 
 
+def product_price_history(s: StarSchema) -> DataFrame:
+    """Periods in which a merchant charged the same price for a product.
+
+    An offer's lines are first reduced to its instants of purchase, of which
+    there is one a second at most, each with its lowest price.
+    """
+    offer = ["merchant_id", "product_id"]
+    instants = s.item_lines.where(F.col("order_purchase_timestamp").isNotNull()).groupBy(
+        *offer, "order_purchase_timestamp").agg(F.min("price").alias("price"), F.count(F.lit(1)).alias("lines"))
+    in_time = Window.partitionBy(*offer).orderBy("order_purchase_timestamp")
+    starts = (~F.col("price").eqNullSafe(F.lag("price").over(in_time))).cast("int")
+    numbered = instants.withColumn("starts", starts).withColumn("period_no", F.sum("starts").over(in_time).cast("int"))
+    periods = numbered.groupBy(*offer, "period_no").agg(
+        F.first("price").alias("price"), F.min("order_purchase_timestamp").alias("valid_from"), F.sum("lines").alias("lines"))
+    following = Window.partitionBy(*offer).orderBy("period_no")
+    return periods.select(*offer, "period_no", "price", "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "lines")
+
+
+TRAITS = {"purchase_month": "by_month", "customer_state": "by_state", "product_category_name": "by_category"}
+
+
+def sales_cube(s: StarSchema) -> DataFrame:
+    """Sales by every mix of purchase month, buyer state and product category.
+
+    A flag for each trait tells subtotals from lines without that trait.
+    Lines are summed per order and traits before the eight mixes are formed.
+    """
+    lines = (s.item_lines.select("order_id", "customer_key", "product_key", "price",
+                                 month_label("order_purchase_timestamp").alias("purchase_month"))
+             .join(s.dim_customer.select("customer_key", "customer_unique_id", "customer_state"), "customer_key", "left")
+             .join(s.dim_product.select("product_key", "product_category_name"), "product_key", "left"))
+    orders = lines.groupBy("order_id", "customer_unique_id", *TRAITS).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("value"))
+    cube = orders.cube(*TRAITS).agg(
+        *[(F.grouping(trait) == 0).alias(flag) for trait, flag in TRAITS.items()], F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_unique_id").alias("buyers"),
+        _sum("value").alias("item_value"))
+    return cube.select(*TRAITS.values(), *TRAITS, "lines", "orders", "buyers", "item_value").where("lines > 0")
+
+
+def seller_state_lead_times(s: StarSchema) -> DataFrame:
+    """Hours from approval to carrier handoff per merchant state."""
+    timed = s.fact_orders.where(F.col("order_approved_at").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", (seconds_between("order_delivered_carrier_date", "order_approved_at") / 3600).alias("hours"))
+    states = s.item_lines.select("order_id", "merchant_key").join(
+        s.dim_merchant.select("merchant_key", "merchant_state"), "merchant_key", "left").select("order_id", "merchant_state").distinct()
+    rows = states.join(timed, "order_id")
+    medians = exact_median(rows, ["merchant_state"], "hours", "median_hours").withColumnRenamed("merchant_state", "state")
+    grouped = rows.groupBy("merchant_state").agg(F.count(F.lit(1)).alias("orders"), F.avg("hours").alias("avg_hours"))
+    return grouped.join(medians, F.col("merchant_state").eqNullSafe(F.col("state")), "left").drop("state")
+
+
+def daily_order_funnel(orders: DataFrame) -> DataFrame:
+    """Orders per day of their first purchase time, and how many passed each step."""
+    steps = {"approved": "order_approved_at", "handed_to_carrier": "order_delivered_carrier_date",
+             "delivered": "order_delivered_customer_date"}
+    per_order = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(parse_timestamp("order_purchase_timestamp")).cast("date").alias("purchase_day"),
+        *[F.count(column).alias(step) for step, column in steps.items()])
+    return per_order.groupBy("purchase_day").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(step) > 0).alias(step) for step in steps])
+
+
+def product_price_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return product_price_history(_schema(spark, raw_dir))
+
+
+def sales_cube_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales_cube(_schema(spark, raw_dir))
+
+
+def seller_state_lead_times_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return seller_state_lead_times(_schema(spark, raw_dir))
+
+
+def daily_order_funnel_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return daily_order_funnel(RawSource(spark, raw_dir)["shop_orders"])
+
+
 def _report_sql(body: str) -> str:
     return f"WITH {_warehouse_ctes()}\n{body}"
 
@@ -512,3 +593,33 @@ CUSTOMER_ORDER_FREQUENCY_SQL = _report_sql(
     "SELECT orders_per_person, count(*) AS people FROM (SELECT count(DISTINCT order_id) AS orders_per_person "
     "FROM fact_orders JOIN dim_customer USING (customer_key) WHERE customer_unique_id IS NOT NULL "
     "GROUP BY customer_unique_id) GROUP BY 1")
+_KEPT_LINES = ("(SELECT l.*, o.order_purchase_timestamp AS bought, o.order_approved_at, o.order_delivered_carrier_date, "
+               "o.customer_key FROM source_lines l JOIN fact_orders o USING (order_id))")
+PRODUCT_PRICE_HISTORY_SQL = _report_sql(f"""
+SELECT merchant_id, product_id, period_no, min(price) AS price, min(bought) AS valid_from,
+       lead(min(bought)) OVER (PARTITION BY merchant_id, product_id ORDER BY period_no) AS valid_to, sum(lines) AS lines
+FROM (SELECT *, sum(starts) OVER (PARTITION BY merchant_id, product_id ORDER BY bought) AS period_no
+      FROM (SELECT *, CAST(price IS DISTINCT FROM lag(price) OVER (PARTITION BY merchant_id, product_id ORDER BY bought) AS INTEGER) AS starts
+            FROM (SELECT merchant_id, product_id, bought, min(price) AS price, count(*) AS lines
+                  FROM {_KEPT_LINES} WHERE bought IS NOT NULL GROUP BY 1, 2, 3)))
+GROUP BY merchant_id, product_id, period_no""")
+SALES_CUBE_SQL = _report_sql(f"""
+SELECT grouping(purchase_month) = 0 AS by_month, grouping(customer_state) = 0 AS by_state,
+       grouping(product_category_name) = 0 AS by_category, purchase_month, customer_state, product_category_name,
+       count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS buyers, sum(price) AS item_value
+FROM (SELECT *, strftime(bought, '%Y-%m') AS purchase_month FROM {_KEPT_LINES}
+      LEFT JOIN dim_customer USING (customer_key) LEFT JOIN dim_product USING (product_id))
+GROUP BY CUBE (purchase_month, customer_state, product_category_name) HAVING count(*) > 0""")
+SELLER_STATE_LEAD_TIMES_SQL = _report_sql(f"""
+SELECT merchant_state, count(*) AS orders, avg(hours) AS avg_hours, median(hours) AS median_hours
+FROM (SELECT DISTINCT order_id, merchant_state, epoch(order_delivered_carrier_date - order_approved_at) / 3600 AS hours
+      FROM {_KEPT_LINES} LEFT JOIN dim_merchant USING (merchant_id)
+      WHERE order_delivered_carrier_date IS NOT NULL AND order_approved_at IS NOT NULL)
+GROUP BY merchant_state""")
+DAILY_ORDER_FUNNEL_SQL = _report_sql(f"""
+SELECT purchase_day, count(*) AS orders, count(*) FILTER (a > 0) AS approved, count(*) FILTER (h > 0) AS handed_to_carrier,
+       count(*) FILTER (d > 0) AS delivered
+FROM (SELECT order_id, CAST(min({sql_parse_timestamp('order_purchase_timestamp')}) AS DATE) AS purchase_day,
+             count(order_approved_at) AS a, count(order_delivered_carrier_date) AS h, count(order_delivered_customer_date) AS d
+      FROM orders_clean WHERE order_id IS NOT NULL GROUP BY order_id)
+GROUP BY purchase_day""")

@@ -1,5 +1,5 @@
-"""Review reports: scores by category, delay and merchant, answer times,
-and review ids reused across orders."""
+"""Review reports: scores by category, delay and merchant, answer times, words
+and lengths of comments, and review ids reused across orders."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.temporal import month_label, parse_timestamp, seconds_between
+from tillroll.functions.text import sql_strip, strip
 from tillroll.operators.cleaning import distinct_rows
 from tillroll.operators.quantiles import exact_median
 from tillroll.plans.warehouse import StarSchema
-from tillroll.sources.raw import RawSource
+from tillroll.sources.raw import RawSource, sql_raw_view
 
 LOW_SCORES = (1, 2)
 
@@ -40,6 +41,37 @@ def review_score_by_category(reviews: DataFrame, s: StarSchema) -> DataFrame:
     return joined.groupBy("product_category_name").agg(*_score_measures())
 
 
+#: A word: a letter or decimal digit, then also combining marks.
+TERM = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def review_complaint_terms(reviews: DataFrame) -> DataFrame:
+    """How often each word of the review messages comes with a low score, also
+    relative to the share of low scores among all scored messages (lift)."""
+    low = F.col("review_score").isin(*LOW_SCORES).cast("int")
+    messages = distinct_rows(reviews).where(
+        F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull()).select(
+        F.lower("review_comment_message").alias("message"), low.alias("low"))
+    share = messages.agg(F.avg("low")).first()[0]
+    terms = messages.select("low", F.explode(F.array_distinct(F.regexp_extract_all("message", F.lit(TERM), F.lit(0)))).alias("term"))
+    counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("reviews"), F.sum("low").alias("low_reviews"))
+    low_share = F.col("low_reviews") / F.col("reviews")
+    return counted.select("*", low_share.alias("low_share"), (low_share / F.lit(share or None).cast("double")).alias("lift"))
+
+
+def review_text_length_by_score(reviews: DataFrame) -> DataFrame:
+    """Reviews, reviews with a comment and the comments' lengths per score."""
+    text = strip("review_comment_message")
+    rows = distinct_rows(reviews).select("review_score", F.when(text != "", F.length(text)).alias("length"))
+    grouped = rows.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("length").alias("commented_reviews"),
+        F.avg("length").alias("avg_length"), F.max("length").cast("bigint").alias("max_length"))
+    medians = exact_median(rows, ["review_score"], "length", "median_length").withColumnRenamed("review_score", "score")
+    return grouped.join(medians, F.col("review_score").eqNullSafe(F.col("score")), "left").select(
+        "review_score", "reviews", "commented_reviews", (F.col("commented_reviews") / F.col("reviews")).alias("commented_share"),
+        "avg_length", F.col("median_length").cast("double"), "max_length")
+
+
 # Buckets of days late: (label, upper bound inclusive); the last is open.
 DELAY_BUCKETS = (("on_time", 0), ("1-3", 3), ("4-7", 7), ("8-14", 14), ("15+", None))
 
@@ -130,8 +162,6 @@ def duplicate_review_ids_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _raw_reviews_cte() -> str:
-    from tillroll.sources.raw import sql_raw_view
-
     return sql_raw_view("order_reviews")
 
 
@@ -140,3 +170,24 @@ DUPLICATE_REVIEW_IDS_SQL = (
     "SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS review_rows, "
     "count(DISTINCT review_score) AS distinct_scores FROM raw_order_reviews "
     "WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT order_id) >= 2")
+
+
+def review_complaint_terms_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return review_complaint_terms(RawSource(spark, raw_dir)["order_reviews"])
+
+
+def review_text_length_by_score_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return review_text_length_by_score(RawSource(spark, raw_dir)["order_reviews"])
+
+
+_SCORED = ("(SELECT lower(review_comment_message) AS message, CAST(review_score IN (1, 2) AS INTEGER) AS low FROM "
+           "(SELECT DISTINCT * FROM raw_order_reviews) WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL)")
+REVIEW_COMPLAINT_TERMS_SQL = (
+    f"WITH {sql_raw_view('order_reviews')} SELECT term, count(*) AS reviews, sum(low) AS low_reviews, avg(low) AS low_share, "
+    f"avg(low) / nullif((SELECT avg(low) FROM {_SCORED}), 0) AS lift FROM "
+    f"(SELECT low, unnest(list_distinct(regexp_extract_all(message, '{TERM}'))) AS term FROM {_SCORED}) GROUP BY term")
+REVIEW_TEXT_LENGTH_BY_SCORE_SQL = (
+    f"WITH {sql_raw_view('order_reviews')} SELECT review_score, count(*) AS reviews, count(n) AS commented_reviews, "
+    "count(n) / count(*) AS commented_share, avg(n) AS avg_length, median(n) AS median_length, max(n) AS max_length FROM "
+    f"(SELECT review_score, nullif(length({sql_strip('review_comment_message')}), 0) AS n "
+    "FROM (SELECT DISTINCT * FROM raw_order_reviews)) GROUP BY review_score")

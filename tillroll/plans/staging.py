@@ -8,16 +8,19 @@ projection, so rows that differ only in a dropped column both stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import parse_money, sql_parse_money
 from tillroll.functions.temporal import parse_timestamp, sql_parse_timestamp
 from tillroll.functions.text import sql_strip, strip
-from tillroll.operators.cleaning import distinct_rows, drop_incomplete, fill_missing, require_columns
+from tillroll.operators.cleaning import distinct_rows, drop_incomplete, fill_missing, optional_column, require_columns
 from tillroll.sources.raw import (
     ORDER_ITEMS, ORDER_PAYMENTS, ORDER_TIMESTAMPS, SHOP_CUSTOMERS, SHOP_ORDERS, SHOP_PRODUCTS,
-    SHOP_SELLERS, RawSource, sql_raw_view,
+    SHOP_SELLERS, RawSource, conform_declared_types, map_null_tokens, normalize_column_names, sql_raw_view,
 )
 
 COUNTRY = "Brazil"  # every buyer and seller of the marketplace is in one country
@@ -72,17 +75,37 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return distinct_rows(raw).select(*ORDER_COLUMNS)
 
 
-def clean_items(raw: DataFrame) -> DataFrame:
+def clean_items(raw: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """Order lines with exact money: price and freight become decimal(14,2)
-    before repeats are removed, so '58.9' equals '58.90'."""
-    require_columns(raw, ORDER_ITEMS.required)
+    before repeats are removed, so '58.9' equals '58.90'. Columns named as
+    `optional` may be missing and are then NULL."""
+    require_columns(raw, [c for c in ORDER_ITEMS.required if c not in optional])
     typed = raw.withColumns({
         "price": parse_money("price"),
         "freight_value": parse_money("freight_value"),
     })
     return distinct_rows(typed).select(
         "order_id", F.col("seller_id").alias("merchant_id"), "product_id",
-        "shipping_limit_date", "price", "freight_value")
+        optional_column(typed, "shipping_limit_date", "string").alias("shipping_limit_date"), "price", "freight_value")
+
+
+OPTIONAL_ITEM_COLUMNS = ("shipping_limit_date",)
+
+
+def load_item_versions(extracts: Sequence[DataFrame]) -> DataFrame:
+    """The staging item lines of extracts whose columns differ.
+
+    Columns match by normalised name. All required columns that are missing
+    anywhere are named in one error before any row is read; further columns
+    only tell repeats apart.
+    """
+    named = [normalize_column_names(df) for df in extracts]
+    missing = [f"{c} (extract {number})" for number, df in enumerate(named, 1) for c in ORDER_ITEMS.column_names
+               if c not in df.columns and c not in OPTIONAL_ITEM_COLUMNS]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return reduce(DataFrame.unionByName, [
+        clean_items(map_null_tokens(conform_declared_types(df, ORDER_ITEMS)), OPTIONAL_ITEM_COLUMNS) for df in named])
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:

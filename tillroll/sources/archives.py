@@ -21,6 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.raw import RAW_DATASETS, conform_declared_types, dataset_path, map_null_tokens
+
 # The task functions below use only the standard library and pandas; ship
 # them by value so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +31,7 @@ CHUNK_ROWS = 10_000  # rows handed to Spark at once
 MEMBER_SCHEMA = "archive string, member string, row_count bigint, column_count int"
 
 
-def _archives(spark: SparkSession, archive_glob: str) -> DataFrame:
+def _archives(spark: SparkSession, archive_glob: str | list[str]) -> DataFrame:
     return (spark.read.format("binaryFile").load(archive_glob)
             .select(F.col("path").alias("archive"), "content"))
 
@@ -64,7 +66,21 @@ def archive_members(spark: SparkSession, archive_glob: str) -> DataFrame:
     return _archives(spark, archive_glob).mapInPandas(_member_counts, MEMBER_SCHEMA)
 
 
-def member_table(spark: SparkSession, archive_glob: str, member: str,
+def unpack_archives(spark: SparkSession, archive_glob: str, raw_dir: str) -> list[str]:
+    """Write the raw datasets found in archives to `raw_dir`, as the loads read
+    them; returns their names. A member belongs to the dataset it is named for."""
+    members: dict[str, set[str]] = {}
+    for row in archive_members(spark, archive_glob).select("archive", "member").collect():
+        members.setdefault(row.member.rsplit("/", 1)[-1], set()).add(row.archive)
+    found = [name for name in RAW_DATASETS if f"{name}.csv" in members]
+    for name in found:
+        spec = RAW_DATASETS[name]
+        rows = member_table(spark, sorted(members[f"{name}.csv"]), f"{name}.csv", spec.column_names)
+        conform_declared_types(map_null_tokens(rows), spec).write.parquet(dataset_path(raw_dir, name))
+    return found
+
+
+def member_table(spark: SparkSession, archive_glob: str | list[str], member: str,
                  columns: Sequence[str]) -> DataFrame:
     """The rows of every member named `member`, as text columns by header name;
     columns a member lacks are NULL."""
@@ -79,7 +95,7 @@ def member_table(spark: SparkSession, archive_glob: str, member: str,
                         if info.filename.rsplit("/", 1)[-1] != member:
                             continue
                         records = _records(zf, info)
-                        header = [h.strip().lower() for h in next(records, [])]
+                        header = [h.strip().lower().replace(" ", "_").replace("-", "_") for h in next(records, [])]
                         index = {h: i for i, h in enumerate(header)}
                         rows = ([r[index[c]] if c in index and index[c] < len(r) else None
                                  for c in columns] for r in records)
