@@ -84,6 +84,21 @@ def test_blocks_of_short_texts_have_few_members(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
 
 
+def test_near_copies_of_one_text_are_hardly_copied(spark, monkeypatch):
+    compare, shown = near_dedup.similar, spark.sparkContext.accumulator(0)
+
+    def counted(table):
+        shown.add(table.num_rows)
+        return compare(table)
+
+    monkeypatch.setattr(near_dedup, "LIST_MEMBERS", 10)
+    monkeypatch.setattr(near_dedup, "similar", counted)
+    words = prose(5, 60).split()
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(200)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
+    assert shown.value <= 200 + 40  # each text once, and the first one in each task
+
+
 def test_short_texts_from_one_template_are_no_candidates(spark):
     # Messages made up for this test.
     rows = [(i, f"your order has been sent today by a{i} b{i} c{i}") for i in range(50)]

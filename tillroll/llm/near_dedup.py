@@ -15,15 +15,15 @@ same id belong together; rows without an id are alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tillroll.llm.blocks import comparable, in_blocks, smallest_reachable
+from tillroll.llm.blocks import comparable, smallest_reachable
 from tillroll.llm.corpus import documents
 from tillroll.llm.words import Words, gram_hashes, mixed, split_words
 from tillroll.operators.graph import connected_components
@@ -132,10 +132,47 @@ def similar(table: pa.Table) -> pa.Table:
     return stars(table, 100 * common >= PERCENT * (sizes[:, None] + sizes - common))
 
 
+def links_in_groups(members: DataFrame, group: str, sizes: DataFrame, weight: Column, most: int,
+                    compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Pairs (src, dst) that connect all members of a group that `compare` finds similar.
+
+    `sizes` has each group and what its members weigh; more than `most` don't
+    fit into one task. Such groups are mostly copies of one text, so all their
+    members are compared with the first one, in as many tasks as needed, and
+    only those unlike it are then compared with all others.
+    """
+    def found(rows: DataFrame, *keys: str) -> DataFrame:
+        def run(table: pa.Table) -> pa.Table:
+            links = compare(table)
+            return links.append_column("in", pa.array([table[group][0].as_py()] * links.num_rows, pa.int64()))
+
+        return rows.groupBy(group, *keys).applyInArrow(run, "src long, dst long, in long")
+
+    large = materialize(sizes.where(F.col("size") > most).select(
+        F.col(group), F.ceil(2 * F.col("size") / most).alias("cells")), "large-groups")
+    if large.isEmpty():
+        return found(members.withColumn("block", F.lit(0))).drop("in")
+    small = members.join(large, group, "left_anti").withColumn("block", F.lit(0))
+    heads = members.join(large, group, "left_semi").groupBy(group).agg(F.min("first").alias("head"))
+    spread = members.join(large.join(heads, group), group).withColumn("cell", F.pmod(F.xxhash64("first"), "cells"))
+    every, is_head = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1), F.col("first") == F.col("head")
+    like_head = materialize(found(
+        spread.withColumn("cell", F.explode(F.when(is_head, every).otherwise(F.array("cell"))))
+        .withColumn("block", is_head.cast("int")), "cell"), "near-links")
+    known = like_head.select(F.col("in").alias(group), F.explode(F.array("src", "dst")).alias("first")).distinct()
+    others = spread.join(known, [group, "first"], "left_anti")
+    rows = others.groupBy(group).agg(F.ceil(2 * F.sum(weight) / most).alias("rows"))
+    grid = (spread.join(rows, group).withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
+            .withColumn("block", F.lit(0)).unionByName(
+        others.join(rows, group).withColumn("row", F.pmod(F.xxhash64("first", "head"), "rows"))
+        .withColumn("cell", F.explode(every)).withColumn("block", F.lit(1))))
+    return found(small).unionByName(like_head).unionByName(found(grid, "cell", "row")).drop("in")
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Pairs (src, dst) that connect all classes which may be similar."""
     values = classes.select("first", "digest", F.explode("sketch").alias("value"))
-    often = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    often = materialize(values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-values")
     # Of `size` values, similar texts share `least` or more, so they also share
     # one of the `size - least + 1` rarest; values that only one text has are
     # the rarest of all and need no list.
@@ -150,8 +187,8 @@ def candidate_links(classes: DataFrame) -> DataFrame:
              .where("lists > 0")
              .select("first", "shingles", "sketch", F.explode(F.slice("shared", F.lit(1), F.col("lists").cast("int"))).alias("s"))
              .select("first", "shingles", "sketch", F.col("s.value").alias("value")))
-    return (in_blocks(lists, "value", "first", F.lit(1), LIST_MEMBERS).groupBy("value", "low", "high")
-            .applyInArrow(maybe_similar, "src long, dst long").distinct())
+    sizes = often.select("value", F.col("texts").alias("size"))
+    return links_in_groups(lists, "value", sizes, F.lit(1), LIST_MEMBERS, maybe_similar).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -168,9 +205,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
                .select(F.col("component").alias("group"), F.col("doc_id").alias("first"), "text"))
     # Every two members take room too, however short they are.
     weight = F.greatest(F.octet_length("text") / SHINGLE, F.lit(GROUP_SHINGLES / LIST_MEMBERS))
-    links = (in_blocks(members, "group", "first", weight, GROUP_SHINGLES)
-             .groupBy("group", "low", "high").applyInArrow(similar, "src long, dst long"))
-    found = connected_components(links)
+    sizes = members.groupBy("group").agg(F.sum(weight).alias("size"))
+    found = connected_components(links_in_groups(members, "group", sizes, weight, GROUP_SHINGLES, similar))
     decided = (sketched.drop("sketch").distinct().join(classes.drop("sketch"), key, "left")
                .join(found, F.col("first") == F.col("node"), "left")
                .select(F.col("doc_id").alias("_id"), F.col("_version").alias("_text"), F.col("shingles").alias("_shingles"),
