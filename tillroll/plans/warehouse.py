@@ -17,6 +17,7 @@ the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -328,7 +329,11 @@ class StarSchema:
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet",
                  load_time: dt.datetime | None = None) -> "StarSchema":
-        raw = RawSource(spark, raw_dir, fmt)
+        return cls.from_source(RawSource(spark, raw_dir, fmt), load_time)
+
+    @classmethod
+    def from_source(cls, raw: RawSource | Mapping[str, DataFrame], load_time: dt.datetime | None = None) -> "StarSchema":
+        """The star schema of raw tables by name."""
         orders, items, payments = staging.order_tables(raw)
         return cls(
             staging.clean_customers(raw["shop_customers"]),

@@ -51,11 +51,16 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders matching `pattern`, sorted."""
+    paths = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = paths.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(paths) or []
+    return sorted(status.getPath().toString() for status in found)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching `pattern` that Spark has written to the end, sorted."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+    return sorted(mark.removesuffix("/_SUCCESS") for mark in folders(spark, f"{pattern}/_SUCCESS"))
 
 
 def changed_at(spark: SparkSession, path: str) -> int:
@@ -73,7 +78,7 @@ class TableStore:
     A layer's last table is written last: its files make the run complete.
     """
 
-    LAST_TABLE = {"staging": "transactions_clean", "warehouse": "fact_payments"}
+    LAST_TABLE = {"staging": "transactions_clean", "warehouse": "fact_payments", "raw": "erasure_report"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -96,17 +101,25 @@ class TableStore:
         df.write.parquet(path)
         return self.spark.read.parquet(path).count()
 
+    def export_path(self, layer: str, run_id: str, name: str) -> str:
+        return f"{self.root}/exports/{layer}/{run_id}/{name}"
+
     def export_csv(self, layer: str, name: str, run_id: str) -> str:
-        path = f"{self.root}/exports/{layer}/{run_id}/{name}"
+        path = self.export_path(layer, run_id, name)
         write_csv(self.spark.read.parquet(self.path(layer, run_id, name)), path)
         return path
 
-    def current_run(self, layer: str) -> str | None:
+    def runs(self, layer: str) -> list[str]:
+        """The complete runs of a layer, oldest first."""
         complete = finished_folders(self.spark, self.path(layer, "*", self.LAST_TABLE[layer]))
-        return complete[-1].split("/")[-2] if complete else None
+        return [folder.split("/")[-2] for folder in complete]
+
+    def current_run(self, layer: str) -> str | None:
+        return next(reversed(self.runs(layer)), None)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        run_id = self.current_run(layer)
+    def read(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
+        """A table of the newest complete run, or of a given one."""
+        run_id = run_id or self.current_run(layer)
         if run_id is None:
             raise FileNotFoundError(f"no complete {layer} tables under {self.root}")
         return self.spark.read.parquet(self.path(layer, run_id, name))
