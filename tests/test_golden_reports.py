@@ -107,10 +107,15 @@ def test_values_beyond_their_bounds(raw):
 def test_broken_constraints_are_counted(spark):
     table = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "b"), (7, "b")], "k int, v string")
     parent = spark.createDataFrame([(1,), (2,)], "id int")
-    count = lambda df: [r.violations for r in df.collect()]
-    assert count(quality.primary_key_violations(table, "t", "k")) == [3] and count(quality.unique_violations(table, "t", "v")) == [3]
-    assert count(quality.not_null_violations(table, "t", ["k", "v"])) == [1, 1]
-    assert count(quality.foreign_key_violations(table, "t", "k", parent, "id")) == [1]
+    checks = [quality.Constraint("t", "k", "primary_key"), quality.Constraint("t", "v", "unique"),
+              quality.Constraint("t", "k", "not_null"), quality.Constraint("t", "v", "not_null"),
+              quality.Constraint("t", "k", "foreign_key", "p", "id"), quality.Constraint("p", "id", "primary_key")]
+    found = lambda tables, some: {(r.table_name, r.column_name, r.kind): r.violations
+                                  for r in quality.constraint_violations(tables, some).collect()}
+    assert found({"t": table, "p": parent}, checks) == {
+        ("t", "k", "primary_key"): 3, ("t", "v", "unique"): 3, ("t", "k", "not_null"): 1, ("t", "v", "not_null"): 1,
+        ("t", "k", "foreign_key"): 1, ("p", "id", "primary_key"): 0}
+    assert found({"t": table.limit(0)}, checks[:4]) == {("t", c, k): 0 for _, c, k, *_ in checks[:4]}
     assert rows(quality.row_audit({"t": table, "p": parent}, "all")) == [("all", 7), ("p", 2), ("t", 5)]
 
 

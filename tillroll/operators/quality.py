@@ -1,15 +1,14 @@
 """Constraint checks and profiles as DataFrames.
 
 Spark does not enforce PRIMARY KEY, UNIQUE, NOT NULL or REFERENCES on file
-tables, so loads run these checks before writing. Each check is one
-aggregate (plus one anti-join for references) and returns rows of
-(table_name, column_name, kind, violations).
+tables, so loads run these checks before writing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +17,65 @@ from pyspark.sql.types import StringType
 from tillroll.functions.text import NULL_TOKENS
 
 
-def _report(df: DataFrame, table: str, column: str, kind: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.lit(kind).alias("kind"), F.col("violations").cast("bigint"))
-
-
-def primary_key_violations(df: DataFrame, table: str, column: str) -> DataFrame:
-    """NULL rows plus rows whose value occurs more than once."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    bad = counts.agg(F.coalesce(F.sum(F.when(F.col(column).isNull() | (F.col("n") > 1), F.col("n"))),
-                                F.lit(0)).alias("violations"))
-    return _report(bad, table, column, "primary_key")
-
-
-def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Rows whose non-NULL value occurs more than once."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    bad = counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-    return _report(bad, table, column, "unique")
-
-
-def not_null_violations(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """NULL rows of each column, all columns counted in one pass."""
-    columns = list(dict.fromkeys(columns))
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.lit("not_null").alias("kind"), F.col(c).cast("bigint").alias("violations"))
-        for c in columns]))
-    return wide.select(stack.alias("r")).select("r.*")
-
-
-def foreign_key_violations(child: DataFrame, table: str, column: str, parent: DataFrame,
-                           parent_column: str) -> DataFrame:
-    """Non-NULL child values with no parent row; NULL passes."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    orphans = values.join(keys, column, "left_anti")
-    return _report(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), table, column, "foreign_key")
+class Constraint(NamedTuple):
+    """One declared constraint; `parent` and `parent_column` are for foreign keys."""
+
+    table: str
+    column: str
+    kind: str
+    parent: str | None = None
+    parent_column: str | None = None
+
+    @property
+    def reference(self) -> str | None:
+        return self.parent and f"{self.parent}.{self.parent_column}"
+
+
+def constraint_violations(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
+    """Rows that violate each constraint, as (table_name, column_name, kind, violations).
+
+    - primary_key: NULL rows and rows whose value occurs more than once
+    - unique: rows whose non-NULL value occurs more than once
+    - not_null: NULL rows
+    - foreign_key: rows whose non-NULL value is in no parent row
+
+    Every table is read once: its checked columns are stacked as values, which
+    are counted before the shuffle, and all kinds are judged on these counts.
+    """
+    def stacked(table: str) -> DataFrame:
+        own = [c for c in constraints if c.table == table]
+        entries = []
+        for column, reference in dict.fromkeys((c.column, c.reference) for c in own):
+            counted = any(c.kind != "not_null" for c in own if (c.column, c.reference) == (column, reference))
+            value = F.col(column).cast("string") if counted else F.when(F.col(column).isNotNull(), "")
+            entries.append(F.struct(F.lit(f"{table}.{column}").alias("place"),
+                                    F.lit(reference or "").alias("reference"), value.alias("value")))
+        return tables[table].select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
+
+    union = lambda frames: reduce(DataFrame.unionByName, frames)
+    counts = union([stacked(table) for table in dict.fromkeys(c.table for c in constraints)]).groupBy(
+        "place", "reference", "value").agg(F.count(F.lit(1)).alias("n"))
+    parents = {c.reference: tables[c.parent].select(F.lit(c.reference).alias("reference"),
+                                                    F.col(c.parent_column).cast("string").alias("value"))
+               for c in constraints if c.parent}
+    if parents:
+        known = union(list(parents.values())).distinct().withColumn("known", F.lit(True))
+        counts = counts.join(known, ["reference", "value"], "left")
+    else:
+        counts = counts.withColumn("known", F.lit(None).cast("boolean"))
+    rows = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    value = F.col("value")
+    judged = counts.groupBy("place", "reference").agg(
+        rows(value.isNull()).alias("nulls"), rows(value.isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        rows(value.isNotNull() & F.col("known").isNull()).alias("orphans"))
+    declared = tables[constraints[0].table].sparkSession.createDataFrame(
+        [(c.table, c.column, c.kind, f"{c.table}.{c.column}", c.reference or "") for c in constraints],
+        "table_name string, column_name string, kind string, place string, reference string")
+    violations = (F.when(F.col("kind") == "primary_key", F.col("nulls") + F.col("repeated"))
+                  .when(F.col("kind") == "unique", F.col("repeated"))
+                  .when(F.col("kind") == "not_null", F.col("nulls")).otherwise(F.col("orphans")))
+    return declared.join(judged, ["place", "reference"], "left").select(
+        "table_name", "column_name", "kind", F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"))
 
 
 def null_cell(c: str, data_type) -> F.Column:

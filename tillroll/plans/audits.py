@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_PATTERN, MONEY_TYPE, SUM_TYPE, parse_money, sql_parse_money
 from tillroll.functions.temporal import parse_timestamp
 from tillroll.functions.text import lower_case, strip
-from tillroll.operators.quality import (
-    foreign_key_violations, not_null_violations, primary_key_violations, scalar_row, unique_violations,
-)
+from tillroll.operators.quality import Constraint, constraint_violations, scalar_row
 from tillroll.plans.warehouse import (
     FACT_ORDER_ITEMS_COLUMNS, FACT_ORDERS_COLUMNS, FACT_PAYMENTS_COLUMNS, StarSchema,
 )
@@ -249,32 +247,29 @@ FACT_COLUMNS = {"fact_orders": FACT_ORDERS_COLUMNS, "fact_order_items": FACT_ORD
                 "fact_payments": FACT_PAYMENTS_COLUMNS}
 
 
+def declared_constraints(table: str, columns: list[str]) -> list[Constraint]:
+    """The keys, not-NULL columns and references of one warehouse table."""
+    unique = WAREHOUSE_UNIQUE.get(table, ())
+    required = [*unique]
+    if table == "dim_date":
+        required = columns
+    if table.startswith("fact_"):
+        required = list(dict.fromkeys([*unique, "order_id", "customer_key"]))
+    references = [(column, parent, column) for column, parent in FACT_REFERENCES.get(table, ())]
+    references += [(c, "dim_date", "date_key") for c in FACT_COLUMNS.get(table, ()) if c.endswith("date_key")]
+    return [Constraint(table, columns[0], "primary_key"),
+            *[Constraint(table, c, "unique") for c in unique],
+            *[Constraint(table, c, "not_null") for c in required],
+            *[Constraint(table, c, "foreign_key", parent, key) for c, parent, key in references]]
+
+
 def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of the declared keys, not-NULL columns and references.
 
     One row per (table, column, kind); run before the tables are written,
     because Parquet tables do not enforce constraints.
     """
-    frames = []
-    for table, df in tables.items():
-        frames.append(primary_key_violations(df, table, df.columns[0]))
-        unique = WAREHOUSE_UNIQUE.get(table, ())
-        for c in unique:
-            frames.append(unique_violations(df, table, c))
-        required = list(unique)
-        if table == "dim_date":
-            required = list(df.columns)
-        if table.startswith("fact_"):
-            required += [c for c in ("order_id", "customer_key") if c not in required]
-        frames.append(not_null_violations(df, table, required))
-        if table.startswith("fact_"):
-            for column, parent in FACT_REFERENCES[table]:
-                frames.append(foreign_key_violations(df, table, column, tables[parent], column))
-            for column in FACT_COLUMNS[table]:
-                if column.endswith("date_key"):
-                    frames.append(foreign_key_violations(df, table, column, tables["dim_date"],
-                                                         "date_key"))
-    return _union(frames)
+    return constraint_violations(tables, [c for table, df in tables.items() for c in declared_constraints(table, df.columns)])
 
 
 def fanout_audit(s: StarSchema) -> DataFrame:
