@@ -7,7 +7,7 @@ from itertools import combinations
 from math import sqrt
 from random import Random
 
-from tillroll.plans.recommendations import bought_products, product_recommendations, recommend
+from tillroll.plans.recommendations import bought_products, product_recommendations, recommend, score_products
 from tillroll.plans.warehouse import StarSchema
 
 
@@ -78,3 +78,14 @@ def test_every_person_gets_new_products(spark, sf_small):
     found = product_recommendations(star).collect()
     assert not bought & {(r.customer_unique_id, r.product_id) for r in found}
     assert len(found) == 10 * len({person for person, _ in bought})
+
+
+def test_one_product_brings_only_what_can_be_recommended(spark):
+    """A person with one product gets as many scored products as are recommended,
+    not all neighbours; similarities that round to the same score go by product."""
+    bought = spark.createDataFrame([(1, 7), (2, 7), (2, 8)], "person long, product long")
+    similar = spark.createDataFrame(
+        [(7, 30, 0.5000000000004), (7, 20, 0.5000000000001), (7, 8, 0.9), (7, 40, 0.1), (8, 20, 0.25)],
+        "product long, other long, similarity double")
+    found = sorted(tuple(r) for r in score_products(bought, similar, per_person=2).collect())
+    assert found == [(1, 8, 0.9), (1, 20, 0.5), (2, 20, 0.75), (2, 30, 0.5), (2, 40, 0.1)]
