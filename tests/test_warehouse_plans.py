@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tillroll.plans.warehouse import order_rollup
+from pyspark.sql import functions as F
+
+from tillroll.plans.warehouse import build_fact_payments, order_rollup
 from tillroll.sources.raw import ORDER_TIMESTAMPS
 
 DAY = dt.datetime(2021, 1, 5, 12)
@@ -34,3 +36,25 @@ def test_orders_are_dealt_out_once(spark):
     assert (found["a"].customer_id, found["a"].order_status, found["a"].item_count, found["a"].distinct_product_count,
             found["a"].total_item_value, found["a"].total_payment_value) == ("c2", "shipped", 4, 2, Decimal("10.00"), Decimal("16.00"))
     assert found["b"].customer_id == "c1" and len(found) == 2
+
+
+def test_payments_are_not_dealt_out_by_type(spark):
+    """Even where Spark wouldn't broadcast by itself."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        check_payment_joins(spark)
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def check_payment_joins(spark):
+    types = spark.createDataFrame([(1, "Card")], "payment_type_key long, payment_type string")
+    buyers = spark.createDataFrame([(1, "c1"), (2, "c2")], "customer_key long, customer_id string")
+    orders = spark.createDataFrame([(1, "a"), (2, "b")], "fact_order_key long, order_id string")
+    rows = transactions(spark)
+    keyed = build_fact_payments(rows, buyers, types, orders, F.lit(DAY))
+    joins = [line for line in plan(keyed).splitlines() if "Join" in line and "payment_type" in line and "_tidy" not in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert sorted((r.order_id, r.payment_type_key) for r in keyed.collect()) == [("a", 1)] * 4 + [("b", 1)]
