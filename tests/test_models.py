@@ -66,3 +66,19 @@ def test_forecast_starts_after_the_last_full_week(star):
     assert all(abs(r.forecast_lines - 1) < 1e-6 and r.weeks_fitted == 8 for r in found)
     Shop.item_lines = Shop.item_lines.where(bought.isNull())
     assert models.category_demand_forecast(Shop).count() == 0
+
+
+def stored_only(df) -> bool:
+    """Whether a result is read from stored rows, without building these again."""
+    return "Join" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_segments_read_stored_people(star):
+    found = models.customer_segments(star, k=3)
+    assert stored_only(found)
+    bought = star.fact_orders_source_grain.where("order_purchase_timestamp IS NOT NULL").join(
+        star.dim_customer.where("customer_unique_id IS NOT NULL"), "customer_key")
+    people = bought.groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("frequency"), F.sum("total_payment_value").cast("double").alias("monetary"))
+    assert found.select(people.columns).exceptAll(people).count() == 0 and found.count() == people.count()
+    assert found.select("segment").distinct().count() == 3 and found.agg(F.min("recency_days")).first()[0] == 0

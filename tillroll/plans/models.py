@@ -191,25 +191,25 @@ def customer_segments(s: StarSchema, k: int = SEGMENTS) -> DataFrame:
     Features are standardised; k-means iterates until no centre moves more
     than its tolerance.
     """
-    orders = s.fact_orders_source_grain.where(F.col("order_purchase_timestamp").isNotNull()).join(
-        s.dim_customer.select("customer_key", "customer_unique_id").where(
-            F.col("customer_unique_id").isNotNull()), "customer_key")
-    latest = orders.agg(F.max(F.col("order_purchase_timestamp").cast("date"))).first()[0]
-    people = orders.groupBy("customer_unique_id").agg(
-        F.datediff(F.lit(latest), F.max(F.col("order_purchase_timestamp").cast("date")))
-        .cast("double").alias("recency_days"),
-        F.count_distinct("order_id").cast("double").alias("frequency"),
+    bought = F.col("order_purchase_timestamp")
+    buyers = s.dim_customer.select("customer_key", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
+    people = s.fact_orders_source_grain.where(bought.isNotNull()).join(buyers, "customer_key").groupBy("customer_unique_id").agg(
+        F.max(bought.cast("date")).alias("last_day"), F.count("order_id").cast("double").alias("frequency"),
         F.sum("total_payment_value").cast("double").alias("monetary"))
-    lines = s.item_lines.join(
-        orders.select("order_id", "customer_unique_id"), "order_id").join(
+    lines = s.item_lines.where(bought.isNotNull()).join(buyers, "customer_key").join(
         s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
-    lines = lines.withColumn("category", F.coalesce("product_category_name", F.lit("(none)")))
+    mix = (lines.groupBy("customer_unique_id", F.coalesce("product_category_name", F.lit("(none)")).alias("category"))
+           .agg(F.count(F.lit(1)).alias("n")).groupBy("customer_unique_id")
+           .agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("mix"), F.sum("n").alias("lines")))
+    # Stored once, as every step of the fit reads the people again.
+    people = materialize(people.join(mix, "customer_unique_id", "left"), "people")
+    latest = people.agg(F.max("last_day")).first()[0]
     # The product catalogue has a fixed, small set of categories.
-    categories = sorted(r[0] for r in lines.select("category").distinct().collect())
-    mix = lines.groupBy("customer_unique_id").agg(*[
-        F.avg((F.col("category") == c).cast("double")).alias(f"share_{i}") for i, c in enumerate(categories)])
-    feats = people.join(mix, "customer_unique_id", "left").na.fill(0.0).withColumn(
-        "log_monetary", F.log1p(F.greatest("monetary", F.lit(0.0))))
+    categories = sorted(r[0] for r in people.select(F.explode(F.map_keys("mix"))).distinct().collect())
+    feats = people.select(
+        "customer_unique_id", F.datediff(F.lit(latest), "last_day").cast("double").alias("recency_days"), "frequency", "monetary",
+        *[(F.try_element_at("mix", F.lit(c)) / F.col("lines")).alias(f"share_{i}") for i, c in enumerate(categories)],
+    ).na.fill(0.0).withColumn("log_monetary", F.log1p(F.greatest("monetary", F.lit(0.0))))
     inputs = ["recency_days", "frequency", "log_monetary"] + [f"share_{i}" for i in range(len(categories))]
     model = fit([
         VectorAssembler(inputCols=inputs, outputCol="raw"),
