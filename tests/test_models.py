@@ -82,3 +82,9 @@ def test_segments_read_stored_people(star):
         F.count_distinct("order_id").alias("frequency"), F.sum("total_payment_value").cast("double").alias("monetary"))
     assert found.select(people.columns).exceptAll(people).count() == 0 and found.count() == people.count()
     assert found.select("segment").distinct().count() == 3 and found.agg(F.min("recency_days")).first()[0] == 0
+
+
+def test_training_rows_come_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    sizes = models.spread(spark.range(1000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 110

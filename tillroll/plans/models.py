@@ -9,6 +9,7 @@ Every model scores the whole population it was built for.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +30,7 @@ from tillroll.session import materialize, scratch_path
 from tillroll.sources.raw import RawSource
 
 SEED = 42
+ROWS_PER_TASK = 50_000  # training rows in one part at most
 HOLDOUT = 0.2  # share of labelled rows kept out of training for evaluation
 LINE_LISTS = ["categories", "merchant_states"]  # one value per line of an order
 
@@ -39,6 +41,16 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held_out), rows.where(held_out)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """`rows` in parts of about ROWS_PER_TASK at most.
+
+    Estimators keep their rows in memory as encoded vectors, in the parts they
+    come in. One part of a stored table takes far more room then than on disk.
+    """
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(parts) if parts > 1 else rows
+
+
 def fit(stages: list, rows: DataFrame) -> PipelineModel:
     """The stages fitted on `rows`, read back from the shared folder.
 
@@ -46,7 +58,11 @@ def fit(stages: list, rows: DataFrame) -> PipelineModel:
     which Spark can't send to executors once the session has listeners.
     """
     path = scratch_path(rows.sparkSession, "model")
-    Pipeline(stages=stages).fit(rows).write().save(path)
+    *encoders, estimator = stages
+    encoder = Pipeline(stages=encoders).fit(rows)
+    inputs = [estimator.getOrDefault(c) for c in ("featuresCol", "labelCol") if estimator.hasParam(c)]
+    learned = estimator.fit(spread(encoder.transform(rows).select(*inputs)))
+    PipelineModel([*encoder.stages, learned]).write().save(path)
     return PipelineModel.load(path)
 
 
@@ -64,12 +80,16 @@ def _line_features(s: StarSchema, sizes: DataFrame, centroids: DataFrame) -> Dat
         return centroids.select(*[F.col(c).alias(f"{side}_{n}") for c, n in
                                   (("zip_code_prefix", "zip"), ("lat", "lat"), ("lng", "lng"))])
 
-    lines = (s.item_lines.join(s.dim_product.select("product_key", "product_category_name"), "product_key", "left")
-             .join(s.dim_merchant.select("merchant_key", "merchant_state", F.col("merchant_zip_code_prefix").alias("m_zip")),
-                   "merchant_key", "left")
-             .join(s.dim_customer.select("customer_key", F.col("customer_zip_code_prefix").alias("c_zip")),
-                   "customer_key", "left")
-             .join(sizes, "product_id", "left").join(points("m"), "m_zip", "left").join(points("c"), "c_zip", "left"))
+    # Sizes and points are looked up per product, merchant and buyer, not per line.
+    goods = (s.dim_product.select("product_key", "product_id", "product_category_name")
+             .join(sizes, "product_id", "left").drop("product_id"))
+    merchants = s.dim_merchant.select(
+        "merchant_key", "merchant_state", F.col("merchant_zip_code_prefix").alias("m_zip")).join(points("m"), "m_zip", "left")
+    buyers = s.dim_customer.select(
+        "customer_key", F.col("customer_zip_code_prefix").alias("c_zip")).join(points("c"), "c_zip", "left")
+    lines = (s.item_lines.select("order_id", "product_key", "merchant_key", "customer_key", "freight_value")
+             .join(goods, "product_key", "left").join(merchants.drop("m_zip"), "merchant_key", "left")
+             .join(buyers.drop("c_zip"), "customer_key", "left"))
     km = haversine_km(F.col("m_lat"), F.col("m_lng"), F.col("c_lat"), F.col("c_lng"))
     return lines.groupBy("order_id").agg(
         F.collect_list(F.coalesce("product_category_name", F.lit("(none)"))).alias("categories"),
