@@ -84,6 +84,11 @@ def test_segments_read_stored_people(star):
     assert found.select("segment").distinct().count() == 3 and found.agg(F.min("recency_days")).first()[0] == 0
 
 
+def test_scores_read_stored_features(star, raw):
+    assert stored_only(models.review_low_score_model(
+        star, raw["order_reviews"], raw["shop_products"], zip_centroids(raw["geolocation"])))
+
+
 def test_training_rows_come_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
     sizes = models.spread(spark.range(1000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()

@@ -105,13 +105,17 @@ def _label(c: str) -> F.Column:
     return F.when(F.length(F.coalesce(c, F.lit(""))) > 0, F.col(c)).otherwise("(none)").alias(c)
 
 
-def order_features(s: StarSchema, products: DataFrame, centroids: DataFrame) -> DataFrame:
-    """One feature row per kept order, stored once as every fit reads it again."""
+def order_features(s: StarSchema, products: DataFrame, centroids: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """One feature row per kept order, with its label if `labels` (order_id, label)
+    are given; stored once as every fit reads it again."""
     orders = s.fact_orders_source_grain.join(
         s.dim_customer.select("customer_key", "customer_state"), "customer_key", "left")
     rows = orders.join(_line_features(s, product_sizes(products), centroids), "order_id")
+    if labels is not None:
+        rows = rows.join(labels, "order_id", "left")
     ts = F.col("order_purchase_timestamp")
     rows = rows.select(
+        *(["label"] if labels is not None else []),
         "order_id", "lifecycle_status", "order_purchase_timestamp", "order_delivered_customer_date",
         _label("customer_state"), *LINE_LISTS, "freight", "weight", "volume", "distance_km", "distance_known",
         F.col("item_count").cast("double").alias("item_count"),
@@ -152,13 +156,13 @@ def review_low_score_model(s: StarSchema, reviews: DataFrame, products: DataFram
     """
     labels = (distinct_rows(reviews).where(F.col("review_score").isNotNull())
               .groupBy("order_id").agg(F.max(F.col("review_score").isin(1, 2).cast("double")).alias("label")))
-    feats = order_features(s, products, centroids).withColumns({
+    feats = order_features(s, products, centroids, labels).withColumns({
         "days_late_f": F.coalesce("days_late", F.lit(0.0)),
         "is_late": F.coalesce((F.col("days_late") > 0).cast("double"), F.lit(0.0)),
         "promised_f": F.coalesce("promised_days", F.lit(0.0)),
         "delivery_f": F.coalesce("delivery_days", F.lit(0.0)),
         "delivered": F.col("order_delivered_customer_date").isNotNull().cast("double"),
-    }).join(labels, "order_id", "left")
+    })
     numeric = ["item_count", "distinct_products", "item_value", "freight", "days_late_f", "is_late",
                "promised_f", "delivery_f", "delivered", "purchase_month", "purchase_weekday",
                "weight", "volume", "distance_km", "distance_known"]
