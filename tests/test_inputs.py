@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import zipfile
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 from tillroll.plans import geography, pipeline, reports, reviews
 from tillroll.plans.staging import load_item_versions
 from tillroll.sources.archives import unpack_archives
+from tillroll.sources import landing
 from tillroll.sources.landing import discover_datasets
 from tillroll.sources.raw import RAW_DATASETS, read_dataset
 
@@ -33,6 +35,24 @@ def test_datasets_of_a_landing_folder(spark, tmp_path):
     assert discover_datasets(spark, str(tmp_path / "nothing")).count() == 0
 
 
+def test_large_files_are_counted_in_blocks(spark, tmp_path):
+    """Made-up rows whose quoted values hold line ends, quotes and commas."""
+    with open(tmp_path / "a-1.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(["id", "text"])
+        writer.writerows([i, ("x\n" * (i % 7) + f'say "{i}",\n\n"' if i % 3 else 'plain')] for i in range(3000))
+    (tmp_path / "b-1.csv").write_bytes(b'k,v\r1,2\r3,4\r')
+    (tmp_path / "c-1.csv").write_bytes(b'k,v\n5" pipe,1\n"a"b,2\n"",3\n')
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        assert len(landing.block_counts(spark, [f"{tmp_path}/a-1.csv"])) > 20
+        assert rows(discover_datasets(spark, str(tmp_path))) == [("a", "ok", 3000, 2), ("b", "ok", 2, 2), ("c", "ok", 3, 2)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_lines_of_mixed_versions(spark):
     old = spark.createDataFrame([("o", 2, "p", "s", "1.50", "1"), ("o", 2, "p", "s", "1.5", "1")],
                                 "`Order ID` string, order_item_id int, product_id string, `Seller-ID` string, price string, ` Freight value` string")

@@ -1,18 +1,25 @@
 """Take stock of landing folders: which CSV datasets they hold and what loads.
 
 A dataset is all files '<dataset>-<part>.csv' directly in the folder. Only the
-list of files and one header line of each pass through the driver.
+list of files, one header line of each and one count per block of a file pass
+through the driver.
 """
 
 from __future__ import annotations
 
 import csv
+import re
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMA = "dataset string, status string, row_count bigint, column_count int"
+_VALUE = r'"(?:[^"]++|"")*+'  # a quoted value without its closing quote
+OPEN_LINE = re.compile(rf'(?:(?:{_VALUE}"[^,]*+|(?!")[^,]*+),)*+{_VALUE}', re.DOTALL)
 
 
 def csv_files(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -38,8 +45,63 @@ def headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[bool, str]
         "header", F.when(F.col("valid"), F.col("header"))).collect()}
 
 
+def leaves_open(line: str) -> bool:
+    """Whether a line that begins outside quotes ends within a quoted CSV value."""
+    return OPEN_LINE.fullmatch(line) is not None
+
+
+def block_records(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records that begin in each block of lines, and whether a quoted value is open
+    after it; both for a block that begins outside quotes and for one within."""
+    blocks: dict[tuple[str, int], list] = {}
+    for batch in batches:
+        for place, lines in batch.groupby(["file", "block"], sort=False)["value"]:
+            states = blocks.setdefault(place, [[0, False], [0, True]])
+            filled = np.concatenate([[0], np.cumsum(~lines.isin(["", "\r"]).to_numpy())])
+            quoted = np.flatnonzero(lines.str.contains('"', regex=False).to_numpy())
+            for state in states:
+                begin = 0
+                for at, line in zip(quoted, lines.iloc[quoted]):
+                    records, within = state
+                    state[:] = (records + (0 if within else int(filled[at + 1] - filled[begin])),
+                                leaves_open('"' + line if within else line))
+                    begin = at + 1
+                state[0] += 0 if state[1] else int(filled[-1] - filled[begin])
+    if blocks:
+        yield pd.DataFrame([(*place, *outside, *within) for place, (outside, within) in blocks.items()],
+                           columns=["file", "block", "records", "open", "records_within", "open_within"])
+
+
+def block_counts(spark: SparkSession, paths: list[str]) -> list[Row]:
+    """What `block_records` finds in each block of the files, in their order."""
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+    found = lines.mapInPandas(block_records, "file string, block bigint, records bigint, open boolean, "
+                                             "records_within bigint, open_within boolean")
+    return sorted(found.collect(), key=lambda r: (r.file, r.block))
+
+
 def record_counts(spark: SparkSession, paths: list[str]) -> dict[str, int]:
-    """CSV records of each file, its header included; quoted line ends don't end one."""
+    """CSV records of each file, its header included; quoted line ends don't end one.
+
+    Large files are read in blocks side by side. A block can't know if it begins
+    within a quoted value, so it is counted for both cases, and the blocks before
+    it decide. Files without line feeds have other line ends and are left to the
+    CSV parser.
+    """
+    counts: dict[str, int] = {}
+    within: dict[str, bool] = {}
+    for r in block_counts(spark, paths):
+        file = unquote(r.file)
+        inside = within.get(file, False)
+        counts[file] = counts.get(file, 0) + (r.records_within if inside else r.records)
+        within[file] = r.open_within if inside else r.open
+    single = [path for path in paths if counts.get(path.rsplit("/", 1)[-1], 0) <= 1]
+    return counts | (parsed_counts(spark, single) if single else {})
+
+
+def parsed_counts(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """The same by the CSV parser, which reads each file in one task."""
     records = spark.read.schema("first string").option("multiLine", True).option("escape", '"').csv(paths)
     counts = records.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("records"))
     return {unquote(r.file): r.records for r in counts.collect()}
