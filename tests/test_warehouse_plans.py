@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillroll.plans.warehouse import build_fact_payments, order_rollup
+from tillroll.plans.warehouse import StarSchema, build_fact_payments, order_rollup
 from tillroll.sources.raw import ORDER_TIMESTAMPS
 
 DAY = dt.datetime(2021, 1, 5, 12)
@@ -58,3 +58,20 @@ def check_payment_joins(spark):
     joins = [line for line in plan(keyed).splitlines() if "Join" in line and "payment_type" in line and "_tidy" not in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
     assert sorted((r.order_id, r.payment_type_key) for r in keyed.collect()) == [("a", 1)] * 4 + [("b", 1)]
+
+
+def test_detail_facts_share_their_lookups(spark, sf_small):
+    star = StarSchema.from_raw(spark, sf_small)
+    items, payments = star.fact_order_items, star.fact_payments
+    assert set(items.inputFiles()) & set(payments.inputFiles())
+    keys = sorted(r[0] for r in items.select("fact_order_item_key").collect())
+    assert keys == list(range(1, len(keys) + 1)) == sorted(r[0] for r in payments.select("fact_payment_key").collect())
+
+
+def test_days_and_payment_types_come_with_the_orders(spark, sf_small):
+    alone, after = (StarSchema.from_raw(spark, sf_small) for _ in range(2))
+    stored = set(after.keyed_orders.inputFiles())
+    for name in ("dim_date", "dim_payment_type"):
+        expected, found = getattr(alone, name), getattr(after, name)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert set(after.dim_date.inputFiles()) <= stored

@@ -120,7 +120,7 @@ class IncrementalWarehouse:
         dims = {name: self._current(name, number + 1) for name in DIMENSIONS}
         created_at = warehouse.load_time_literal()
         rolled = warehouse.source_rollup(orders, items, payments)
-        facts = warehouse.at_source_grain(warehouse.order_lines(rolled, dims["dim_customer"], created_at)).drop("source")
+        facts = warehouse.at_source_grain(warehouse.order_lines(rolled, dims["dim_customer"], created_at)).drop(*warehouse.SOURCE_DETAILS)
         keys = self._current("fact_orders", number).select("order_id", "fact_order_key")
         self._add("fact_orders", facts.join(keys, "order_id", "left"), number, ["order_id"])
 
