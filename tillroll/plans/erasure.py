@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import null_if_token, strip
 from tillroll.plans.pipeline import STAGING_TABLES, WAREHOUSE_TABLES, build_staging, build_warehouse
+from tillroll.session import write_parquet
 from tillroll.sources.raw import RAW_DATASETS, RawSource, read_csv
 from tillroll.sources.sinks import TableStore, changed_at, folders, new_run_id
 
@@ -128,7 +129,7 @@ def erase_persons(spark: SparkSession, raw_dir: str, store: TableStore, requests
     persons = distinct_ids(requests, "customer_unique_id")
     run_id = new_run_id()
     for name, df in ({name: source[name] for name in RAW_DATASETS} | without_persons(source, persons)).items():
-        df.write.parquet(store.path("raw", run_id, f"{name}.parquet"))
+        write_parquet(df, store.path("raw", run_id, f"{name}.parquet"))
     folder = store.path("raw", run_id, "").rstrip("/")
     build_staging(spark, folder, store)
     build_warehouse(spark, store)
