@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.quality import Constraint, constraint_violations
 from tillroll.plans.warehouse import StarSchema, build_fact_payments, order_rollup
 from tillroll.sources.raw import ORDER_TIMESTAMPS
 
@@ -75,3 +76,14 @@ def test_days_and_payment_types_come_with_the_orders(spark, sf_small):
         expected, found = getattr(alone, name), getattr(after, name)
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     assert set(after.dim_date.inputFiles()) <= stored
+
+
+def test_constraints_are_judged_after_one_shuffle_of_the_values(spark):
+    """Made-up tables: a number refers to a number and to a text."""
+    tables = {"p": spark.sql("SELECT * FROM VALUES (1L, '1'), (2L, '2'), (2L, NULL) AS t(k, name)"),
+              "c": spark.sql("SELECT * FROM VALUES (1, 1), (3, 3), (3, 2), (NULL, 2) AS t(k, n)")}
+    checked = constraint_violations(tables, [
+        Constraint("p", "k", "primary_key"), Constraint("p", "name", "primary_key"), Constraint("c", "k", "not_null"),
+        Constraint("c", "k", "foreign_key", "p", "k"), Constraint("c", "n", "foreign_key", "p", "name"), Constraint("c", "k", "unique")])
+    assert plan(checked).count("Exchange hashpartitioning(") <= 2
+    assert [r.violations for r in sorted(checked.collect(), key=lambda r: (r.table_name, r.column_name, r.kind))] == [2, 1, 2, 1, 2, 1]

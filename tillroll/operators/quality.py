@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from tillroll.functions.text import NULL_TOKENS
 
@@ -26,10 +26,6 @@ class Constraint(NamedTuple):
     parent: str | None = None
     parent_column: str | None = None
 
-    @property
-    def reference(self) -> str | None:
-        return self.parent and f"{self.parent}.{self.parent_column}"
-
 
 def constraint_violations(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
     """Rows that violate each constraint, as (table_name, column_name, kind, violations).
@@ -39,42 +35,51 @@ def constraint_violations(tables: Mapping[str, DataFrame], constraints: Sequence
     - not_null: NULL rows
     - foreign_key: rows whose non-NULL value is in no parent row
 
-    Every table is read once: its checked columns are stacked as values, which
-    are counted before the shuffle, and all kinds are judged on these counts.
+    Every table is read once and its checked columns are stacked as values. A
+    column and those that refer to it share one row per value, with a count for
+    each of them, so all kinds are judged after a single shuffle. Whole numbers
+    aren't turned into text for it.
     """
-    def stacked(table: str) -> DataFrame:
-        own = [c for c in constraints if c.table == table]
-        entries = []
-        for column, reference in dict.fromkeys((c.column, c.reference) for c in own):
-            counted = any(c.kind != "not_null" for c in own if (c.column, c.reference) == (column, reference))
-            value = F.col(column).cast("string") if counted else F.when(F.col(column).isNotNull(), "")
-            entries.append(F.struct(F.lit(f"{table}.{column}").alias("place"),
-                                    F.lit(reference or "").alias("reference"), value.alias("value")))
-        return tables[table].select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
-
-    union = lambda frames: reduce(DataFrame.unionByName, frames)
-    counts = union([stacked(table) for table in dict.fromkeys(c.table for c in constraints)]).groupBy(
-        "place", "reference", "value").agg(F.count(F.lit(1)).alias("n"))
-    parents = {c.reference: tables[c.parent].select(F.lit(c.reference).alias("reference"),
-                                                    F.col(c.parent_column).cast("string").alias("value"))
-               for c in constraints if c.parent}
-    if parents:
-        known = union(list(parents.values())).distinct().withColumn("known", F.lit(True))
-        counts = counts.join(known, ["reference", "value"], "left")
-    else:
-        counts = counts.withColumn("known", F.lit(None).cast("boolean"))
-    rows = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
-    value = F.col("value")
-    judged = counts.groupBy("place", "reference").agg(
-        rows(value.isNull()).alias("nulls"), rows(value.isNotNull() & (F.col("n") > 1)).alias("repeated"),
-        rows(value.isNotNull() & F.col("known").isNull()).alias("orphans"))
+    members: dict[tuple[str, str], list[tuple[str, str]]] = {}  # by checked or referred column, itself first
+    for c in constraints:
+        own = (c.table, c.column)
+        group = members.setdefault((c.parent, c.parent_column) if c.parent else own, [])
+        group += [m for m in ((c.parent, c.parent_column) if c.parent else own, own) if m not in group]
+    kind = lambda table, column: tables[table].schema[column].dataType
+    whole = {head: all(isinstance(kind(*m), IntegralType) for m in group) for head, group in members.items()}
+    compared = {(c.table, c.column) for c in constraints if c.kind != "not_null"} | {(c.parent, c.parent_column) for c in constraints}
+
+    entries: dict[str, list[Column]] = {}
+    for number, (head, group) in enumerate(members.items()):
+        for place, (table, column) in enumerate(group):
+            value = F.col(column) if (table, column) in compared else F.when(F.col(column).isNotNull(), 0)
+            entries.setdefault(table, []).append(F.struct(
+                F.lit(number).alias("head"), F.lit(place).alias("place"),
+                (value if whole[head] else F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if whole[head] else value).cast("string").alias("text")))
+    stacked = reduce(DataFrame.unionByName, [
+        tables[table].select(F.explode(F.array(*columns)).alias("entry")).select("entry.*") for table, columns in entries.items()])
+    places = range(max(map(len, members.values())))
+    counts = stacked.groupBy("head", "number", "text").agg(
+        *[F.count_if(F.col("place") == place).alias(f"n{place}") for place in places])
+
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    rows = lambda place, condition: F.sum(F.when(condition, F.col(f"n{place}")).otherwise(0))
+    judged = counts.groupBy("head").agg(F.array(*[F.struct(
+        rows(place, missing).alias("nulls"), rows(place, ~missing & (F.col(f"n{place}") > 1)).alias("repeated"),
+        rows(place, ~missing & (F.col("n0") == 0)).alias("orphans")) for place in places]).alias("found"))
+    heads = list(members)
+    placed = []
+    for c in constraints:
+        head = (c.parent, c.parent_column) if c.parent else (c.table, c.column)
+        placed.append((c.table, c.column, c.kind, heads.index(head), members[head].index((c.table, c.column))))
     declared = tables[constraints[0].table].sparkSession.createDataFrame(
-        [(c.table, c.column, c.kind, f"{c.table}.{c.column}", c.reference or "") for c in constraints],
-        "table_name string, column_name string, kind string, place string, reference string")
-    violations = (F.when(F.col("kind") == "primary_key", F.col("nulls") + F.col("repeated"))
-                  .when(F.col("kind") == "unique", F.col("repeated"))
-                  .when(F.col("kind") == "not_null", F.col("nulls")).otherwise(F.col("orphans")))
-    return declared.join(judged, ["place", "reference"], "left").select(
+        placed, "table_name string, column_name string, kind string, head int, place int")
+    found = lambda c: F.col("found")[F.col("place")][c]
+    violations = (F.when(F.col("kind") == "primary_key", found("nulls") + found("repeated"))
+                  .when(F.col("kind") == "unique", found("repeated"))
+                  .when(F.col("kind") == "not_null", found("nulls")).otherwise(found("orphans")))
+    return declared.join(judged, "head", "left").select(
         "table_name", "column_name", "kind", F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"))
 
 
