@@ -68,6 +68,14 @@ def test_sequence_keys_gap_free_in_order(spark):
     assert [r.id for r in sorted(keyed, key=lambda r: r.key)] == sorted(ids)
 
 
+def test_sequence_keys_follow_the_order_before_a_lookup(spark):
+    names = spark.createDataFrame([(i, f"n{i % 7}") for i in range(40)], "id long, name string")
+    places = spark.createDataFrame([(f"n{i}", i) for i in range(5)], "name string, place long")
+    keyed = sequence_keys(names.repartition(5), "key", ["id"], complete=lambda rows: rows.join(places, "name", "left"))
+    assert sorted(map(tuple, keyed.select("key", "id", "place").collect())) == [
+        (i + 1, i, i % 7 if i % 7 < 5 else None) for i in range(40)]
+
+
 def test_sequence_keys_tell_identical_rows_apart(spark):
     df = spark.createDataFrame([("x",)] * 50 + [("y",)] * 30, "v string").repartition(5)
     assert sorted(r.k for r in sequence_keys(df, "k").collect()) == list(range(1, 81))

@@ -7,6 +7,7 @@ import pytest
 from tillroll.plans import pipeline, staging, warehouse
 from tillroll.plans.warehouse import StarSchema
 from tillroll.session import scratch_path
+from tillroll.sources.raw import read_csv
 from tillroll.sources.sinks import TableStore
 
 
@@ -47,6 +48,15 @@ def test_full_load_and_rerun(spark, sf_small, store):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
 
 
+def test_exports_are_compressed_and_read_back(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [("a", 'say "hi", twice'), ("b", None)]
+    store.write("staging", "notes", spark.createDataFrame(rows, "id string, note string"), "run")
+    folder = store.export_csv("staging", "notes", "run")
+    assert all(name.endswith(".csv.gz") for name in map(str, tmp_path.glob("exports/staging/run/notes/part-*")))
+    assert sorted(map(tuple, read_csv(spark, folder).collect())) == rows
+
+
 def test_constraints_hold_except_reported_nulls(spark, sf_small):
     from tillroll.plans.audits import warehouse_constraint_check
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import Constraint, constraint_violations
-from tillroll.plans.warehouse import StarSchema, build_fact_payments, order_rollup
+from tillroll.plans.warehouse import StarSchema, build_fact_payments, order_rollup, tidy_customers
 from tillroll.sources.raw import ORDER_TIMESTAMPS
 
 DAY = dt.datetime(2021, 1, 5, 12)
@@ -87,3 +87,10 @@ def test_constraints_are_judged_after_one_shuffle_of_the_values(spark):
         Constraint("c", "k", "foreign_key", "p", "k"), Constraint("c", "n", "foreign_key", "p", "name"), Constraint("c", "k", "unique")])
     assert plan(checked).count("Exchange hashpartitioning(") <= 2
     assert [r.violations for r in sorted(checked.collect(), key=lambda r: (r.table_name, r.column_name, r.kind))] == [2, 1, 2, 1, 2, 1]
+
+
+def test_buyers_and_orders_are_numbered_after_one_shuffle(spark):
+    buyers = spark.createDataFrame([], "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
+                                       "customer_city string, customer_state string, country string")
+    for rows, natural in ((tidy_customers(buyers, in_order=True), "customer_id"), (order_rollup(transactions(spark), in_order=True), "order_id")):
+        assert plan(rows.orderBy(F.col(natural).asc_nulls_last())).count("Exchange") == 1
