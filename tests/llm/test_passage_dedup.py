@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -55,6 +56,20 @@ def test_popular_anchors_and_small_shards(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
 
 
+def test_passages_are_found_in_one_pass(spark):
+    docs = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, version int")
+    passages = docs.mapInArrow(passage_dedup.find_passages, "anchor long, digest long, " + passage_dedup.PLACE)
+    plan = passage_dedup.with_common_anchors(passages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_words_are_joined_by_one_space(spark, tmp_path):
+    text = " \tone  two\nthree \x0b four\r\n five six\t\t"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = passage_dedup.document_passage_dedup_job(spark, str(tmp_path)).collect()
+    assert row.kept_sha256 == hashlib.sha256(b"one two three four five six").hexdigest()
+
+
 def test_odd_rows(spark, odd_documents, odd_rows, no_documents):
     rows = [r for r in odd_rows if r[0] != 101]  # two texts with one id are ordered by a hash
     result = passage_dedup.drop_repeated_passages(odd_documents)

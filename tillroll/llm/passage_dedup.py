@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -89,6 +89,15 @@ def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             row += len(words)
 
 
+def with_common_anchors(found: DataFrame) -> DataFrame:
+    """Passages whose anchor occurs more than once.
+
+    They are counted in place, as a join with the counts would have to find all
+    passages a second time.
+    """
+    return found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").drop("n")
+
+
 def later_copies(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of each set of equal passages, and all others."""
     place = F.struct("doc_id", "start", "version")
@@ -188,8 +197,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """Places of windows that start earlier, as runs of `windows` windows."""
     found = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "version", "text").mapInArrow(
         find_passages, "anchor long, digest long, " + PLACE)
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    met = materialize(found.join(often, "anchor", "left_semi"), "met-passages")
+    met = materialize(with_common_anchors(found), "met-passages")
     first, copies = later_copies(met)
     first = materialize(first, "first-passages")
     different = first.groupBy("anchor").agg(F.count("*").alias("passages")).where("passages > 1")
@@ -223,5 +231,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 def document_passage_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words and removed words of every document, with a digest of the words kept."""
     kept = drop_repeated_passages(documents(spark, folder).select("doc_id", "text"))
-    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    # Most words have a single space between them already, so only other gaps are replaced.
+    gap = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), gap, " "), F.lit(" "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
